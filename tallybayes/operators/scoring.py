@@ -123,8 +123,8 @@ def best_class(scores: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float = 1.0) -> DataFrame:
-    """Score and pick the best class: ``keys..., predicted``."""
-    return best_class(score_documents(docs, model, key, alpha), key)
+    """Score and pick the best class: ``keys..., group..., predicted``."""
+    return best_class(score_documents(docs, model, key, alpha), [*_keys(key), *model.group])
 
 
 def score_margin(scores: DataFrame, key: str | list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallybayes.operators import evaluation
 from tallybayes.operators import scoring
 from tallybayes.operators.model import Model
+from tallybayes.plans.model_jobs import count_class_documents, count_class_terms
 from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, log, table, test_documents,
                                      test_path, train_and_save)
 from tallybayes.session import fresh_dir
@@ -211,14 +212,12 @@ def _write_and_read_back(spark: SparkSession, df: DataFrame, writer, name: str)
 
 def write_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write class counts as text and read the lines back: ``line_no, line``."""
-    from tallybayes.plans.model_jobs import count_class_documents
     counts = count_class_documents(spark, tables_dir)
     return _write_and_read_back(spark, counts, layouts.write_class_counts, "class_counts_text")
 
 
 def write_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write term counts as text and read the lines back: ``line_no, line``."""
-    from tallybayes.plans.model_jobs import count_class_terms
     counts = count_class_terms(spark, tables_dir)
     return _write_and_read_back(spark, counts, layouts.write_term_counts, "term_counts_text")
 

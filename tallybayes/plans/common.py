@@ -28,9 +28,10 @@ def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "corpus_files")
 
 
-def documents(spark: SparkSession, tables_dir: str, sets: tuple[str, ...]) -> DataFrame:
+def documents(spark: SparkSession, tables_dir: str, sets: tuple[str, ...],
+              extra: tuple[str, ...] = ()) -> DataFrame:
     """Tokenised corpus documents of ``sets``: read_corpus columns plus ``tokens``."""
-    docs = corpus_src.read_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, sets)
+    docs = corpus_src.read_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, sets, extra)
     return tokenized(docs, "lines")
 
 

@@ -119,19 +119,21 @@ def list_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS) ->
     return docs.select(*_document_columns(root))
 
 
-def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS) -> DataFrame:
-    """Whole documents: ``path, set, label, file_name, doc_id, text``.
+def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Whole documents: ``path, set, label, file_name, doc_id, text`` (plus ``extra`` columns).
 
     Text is kept exactly as stored; unreadable files keep a null text.  Copies
     of a path are identical, so any one of them stands for the document; the
     aggregation removes copies map-side before the shuffle, which keeps a path
     listed very many times from loading one task.
     """
-    docs = (listing.select("path", "text")
+    docs = (listing.select("path", "text", *extra)
             .where(is_document(root))
             .where(path_parts(root)["set"].isin(*sets))
-            .groupBy("path").agg(F.first("text", ignorenulls=False).alias("text")))
-    return docs.select(*_document_columns(root), "text")
+            .groupBy("path").agg(F.first("text", ignorenulls=False).alias("text"),
+                                 *[F.first(c).alias(c) for c in extra]))
+    return docs.select(*_document_columns(root), "text", *extra)
 
 
 def dedupe_listing(listing: DataFrame) -> DataFrame:
@@ -175,8 +177,6 @@ def read_corpus_directory(spark: SparkSession, root: str) -> DataFrame:
     listing = (files.select(to_path(F.col("uri")).alias("path"))
                .join(contents.select(to_path(F.col("uri")).alias("path"), "text"), "path", "left")
                .select("path", F.coalesce("text", F.lit("")).alias("text")))
-    root_path = to_path(F.lit(_prefix(root)))
-    del root_path
     return read_corpus(listing, _plain_root(root))
 
 

@@ -1,0 +1,77 @@
+"""An append-only change log: upserts and deletes without a transactional table format.
+
+Each micro-batch appends its changed rows under its batch id; a batch is
+written at most once (a retried batch whose commit marker exists is skipped,
+and a half-written attempt without a marker is never read).  The current
+table is the latest row per key over all committed batches, which makes an
+upsert an append and a delete an appended row flagged as deleted.
+
+Writes go to new folders only; nothing is removed or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
+
+
+class ChangeLog:
+    """Batches of rows under ``root``: ``data/batch_id=<n>/attempt=<id>`` plus markers in ``commits``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(
+            f"{self.root}/data/batch_id={batch_id}/attempt={attempt}")
+        (self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+         .write.mode("errorifexists").parquet(f"{self.root}/commits/marker={batch_id}-{attempt}"))
+        return True
+
+    def read(self, schema: str) -> DataFrame:
+        """All committed rows with their ``batch_id`` (one attempt per batch)."""
+        empty = self.spark.createDataFrame([], f"{schema}, batch_id long")
+        commits = self._commits()
+        if commits is None:
+            return empty
+        chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        try:
+            data = (self.spark.read.schema(f"{schema}, batch_id long, attempt string")
+                    .option("basePath", f"{self.root}/data").parquet(f"{self.root}/data"))
+        except AnalysisException:
+            return empty
+        return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def current(self, schema: str, keys: list[str], deleted: str | None = None) -> DataFrame:
+        """The latest committed row per key; rows flagged in ``deleted`` are dropped."""
+        rows = self.read(schema)
+        latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        cur = (rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
+               .drop("_r", "batch_id"))
+        if deleted:
+            cur = cur.where(~F.col(deleted)).drop(deleted)
+        return cur
+
+    def totals(self, schema: str, keys: list[str], value: str) -> DataFrame:
+        """Sum of ``value`` per key over all committed rows (for logs of count deltas)."""
+        return (self.read(schema).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+                .where(F.col(value) != 0))
