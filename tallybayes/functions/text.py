@@ -20,7 +20,10 @@ TRAILING_COMMAS = r",+\z"
 # LF, CR, form feed and comma.
 WORD = r"[^ \t\n\r\f,]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -37,13 +40,13 @@ def line_tokens(text: Column | str) -> Column:
     t = F.regexp_replace(_col(text), TRAILING_BLANK_LINES, "")
     t = F.regexp_replace(t, LINE_BREAK, ",")
     t = F.regexp_replace(t, TRAILING_COMMAS, "")
-    return (F.when(t.isNull() | (t == ""), _EMPTY)
+    return (F.when(t.isNull() | (t == ""), _empty())
             .otherwise(F.split(t, ",", -1)))
 
 
 def word_tokens(text: Column | str) -> Column:
     """Words of a prose text; punctuation other than commas stays attached."""
-    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(WORD), 0), _EMPTY)
+    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(WORD), 0), _empty())
 
 
 def tokens(text: Column | str, mode: str) -> Column:
