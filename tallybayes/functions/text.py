@@ -6,22 +6,22 @@ so they run inside whole-stage code generation with no Python in the loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A suffix that starts at the beginning of the text or at a line break and
 # holds only whitespace (space, tab, CR, LF, form feed, vertical tab):
 # trailing blank lines.  The leftmost match is the longest such suffix.
 TRAILING_BLANK_LINES = r"(?:\A|[\r\n])[ \t\r\n\f\x0B]*\z"
-# Any line break: CRLF, LF or CR.
-LINE_BREAK = r"\r\n|\r|\n"
-TRAILING_COMMAS = r",+\z"
+# A separator between terms: a line break (CRLF, LF or CR) or a comma.
+SEPARATOR = r"\r\n|[\r\n,]"
+# A run of separators at the end of the text.
+TRAILING_SEPARATORS = r"(?:\r\n|[\r\n,])+\z"
 # A word of a prose body: a maximal run of characters other than space, tab,
 # LF, CR, form feed and comma.
 WORD = r"[^ \t\n\r\f,]+"
 
 
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -30,18 +30,41 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def cleaned_lines(text: Column | str) -> Column:
+    """The text with trailing blank lines removed and no separator at its end.
+
+    Separators are line breaks and commas; a trailing run of them would only
+    add empty tokens at the end.
+    """
+    t = F.regexp_replace(_col(text), TRAILING_BLANK_LINES, "")
+    return F.regexp_replace(t, TRAILING_SEPARATORS, "")
+
+
+def split_lines(cleaned: Column | str) -> Column:
+    """Split a ``cleaned_lines`` value at every line break and comma, keeping empty pieces."""
+    c = _col(cleaned)
+    return F.when(c.isNull() | (c == ""), _empty()).otherwise(F.split(c, SEPARATOR, -1))
+
+
 def line_tokens(text: Column | str) -> Column:
     """Terms of a one-term-per-line text, keeping repeats, case and order.
 
     Trailing blank lines are removed, line breaks become commas, trailing
     commas are removed and the rest is split at every comma, keeping empty
-    pieces.  A null text or an empty remainder gives an empty array.
+    pieces.  A null text or an empty remainder gives an empty array.  On a
+    DataFrame, ``with_line_tokens`` evaluates the cleaning once per row.
     """
-    t = F.regexp_replace(_col(text), TRAILING_BLANK_LINES, "")
-    t = F.regexp_replace(t, LINE_BREAK, ",")
-    t = F.regexp_replace(t, TRAILING_COMMAS, "")
-    return (F.when(t.isNull() | (t == ""), _empty())
-            .otherwise(F.split(t, ",", -1)))
+    return split_lines(cleaned_lines(text))
+
+
+def with_line_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
+    """Add ``out`` = ``line_tokens(text)``, cleaning each text once.
+
+    The cleaned text is its own column, which Spark does not copy into each
+    place the split refers to it.
+    """
+    return (df.withColumn("_cleaned", cleaned_lines(text))
+            .withColumn(out, split_lines("_cleaned")).drop("_cleaned"))
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -56,3 +79,19 @@ def tokens(text: Column | str, mode: str) -> Column:
     if mode == "words":
         return word_tokens(text)
     raise ValueError(f"unknown tokenising mode {mode!r}; use 'lines' or 'words'")
+
+
+def term_rows(tokens: Column | str = "tokens") -> Column:
+    """A generator of one row per token, column ``term``; no rows for an empty or null array.
+
+    ``inline`` over a zipped array reads the token array once per document,
+    so a document of many thousands of tokens is tokenised once however
+    many rows it yields.
+    """
+    return F.inline(F.arrays_zip(_col(tokens).alias("term")))
+
+
+def term_rows_with_position(tokens: Column | str = "tokens") -> Column:
+    """A generator of one row per token with its 1-based position: columns ``pos, term``."""
+    return F.inline(F.transform(
+        _col(tokens), lambda x, i: F.struct((i + 1).cast("int").alias("pos"), x.alias("term"))))

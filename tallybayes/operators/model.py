@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallybayes.functions.text import tokens as token_expr
+from tallybayes.functions.text import term_rows, term_rows_with_position, with_line_tokens
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ class Model:
 
 def tokenized(docs: DataFrame, mode: str = "lines", text_col: str = "text") -> DataFrame:
     """Add ``tokens`` to every document (an empty array for null text)."""
+    if mode == "lines":
+        return with_line_tokens(docs, text_col)
     return docs.withColumn("tokens", token_expr(text_col, mode))
 
 
@@ -55,8 +58,7 @@ def explode_terms(docs: DataFrame, keys: list[str]) -> DataFrame:
 
     Documents without tokens give no rows.
     """
-    return docs.select(*keys, F.posexplode("tokens").alias("pos", "term")).withColumn(
-        "pos", (F.col("pos") + 1).cast("int"))
+    return docs.select(*keys, term_rows_with_position("tokens"))
 
 
 def class_doc_counts(docs: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def class_term_counts(docs: DataFrame) -> DataFrame:
     term or a very large class does not load one reducer.
     """
     terms = (docs.where(F.col("label").isNotNull())
-             .select("label", F.explode("tokens").alias("term"))
+             .select("label", term_rows("tokens"))
              .where(F.col("term") != ""))
     return terms.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallybayes.functions.text import term_rows
 from tallybayes.operators.model import Model, class_list, log_unseen_expr, vocabulary
 
 
@@ -35,7 +36,7 @@ def _keys(key: str | list[str]) -> list[str]:
 def term_frequencies(docs: DataFrame, key: str | list[str]) -> DataFrame:
     """``keys..., term, tf``: one row per distinct token of each document."""
     keys = _keys(key)
-    return (docs.select(*keys, F.explode("tokens").alias("term"))
+    return (docs.select(*keys, term_rows("tokens"))
             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -87,26 +88,59 @@ def score_documents_alphas(docs: DataFrame, model: Model, key: str | list[str],
             .select(*keys, "s.alpha", "label", "s.score"))
 
 
-def score_documents(docs: DataFrame, model: Model, key: str | list[str],
-                    alpha: float = 1.0) -> DataFrame:
-    """Log joint probability of every document under every class: ``keys..., label, score``.
+def _per_document(docs: DataFrame, model: Model, keys: list[str], alpha: float) -> DataFrame:
+    """``keys..., doc_len, m, classes``: each document with its matched sums and the class list.
 
-    ``docs`` has the key columns (and the model's group columns) and
-    ``tokens``, one row per document.
+    ``m`` maps a class to the matched part of the score (classes sharing no
+    term with the document are absent).  The matched sums of a document are
+    folded into one map, at most one entry per class, and joined to the
+    document on its key, so everything after this is per document row.
     """
-    keys = [*_keys(key), *model.group]
     tf = term_frequencies(docs, keys)
     weights = model.term_counts.select(
         *model.group, "label", "term",
         F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("w"))
     matched = (tf.join(weights, [*model.group, "term"])
                .groupBy(*keys, "label")
-               .agg(F.sum(F.col("tf") * F.col("w")).alias("matched")))
-    frame = candidate_classes(docs, model, _keys(key), alpha)
-    return (frame.join(matched, [*keys, "label"], "left")
-            .select(*keys, "label",
-                    (F.col("log_prior") + F.col("doc_len") * F.col("log_unseen")
-                     + F.coalesce("matched", F.lit(0.0))).alias("score")))
+               .agg(F.sum(F.col("tf") * F.col("w")).alias("matched"))
+               .groupBy(*keys)
+               .agg(F.map_from_entries(F.collect_list(F.struct("label", "matched"))).alias("m")))
+    lengths = docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"),
+                          _class_entries(model, alpha).alias("classes"))
+    return lengths.join(matched, keys, "left")
+
+
+def _score(c: Column) -> Column:
+    return (c["log_prior"] + F.col("doc_len") * c["log_unseen"]
+            + F.coalesce(F.element_at("m", c["label"]), F.lit(0.0)))
+
+
+def score_documents(docs: DataFrame, model: Model, key: str | list[str],
+                    alpha: float = 1.0) -> DataFrame:
+    """Log joint probability of every document under every class: ``keys..., label, score``.
+
+    ``docs`` has the key columns (and the model's group columns) and
+    ``tokens``, one row per document.  The class list is exploded only after
+    the per-document join, so the documents-by-classes rows are born
+    partitioned by document.
+    """
+    keys = [*_keys(key), *model.group]
+    per_doc = _per_document(docs, model, keys, alpha)
+    return (per_doc.select(*keys, "doc_len", "m", F.explode("classes").alias("c"))
+            .select(*keys, F.col("c.label").alias("label"), _score(F.col("c")).alias("score")))
+
+
+def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float = 1.0) -> DataFrame:
+    """The best class of every document: ``keys..., group..., predicted``.
+
+    The best class is picked inside each document row, as the smallest
+    ``(-score, label)`` over the class list: the highest score, ties to the
+    smallest label in byte order.  No documents-by-classes rows are formed.
+    """
+    keys = [*_keys(key), *model.group]
+    per_doc = _per_document(docs, model, keys, alpha)
+    ranked = F.transform("classes", lambda c: F.struct((-_score(c)).alias("neg"), c["label"].alias("label")))
+    return per_doc.select(*keys, F.array_min(ranked)["label"].alias("predicted"))
 
 
 def _ranked(scores: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,11 +156,6 @@ def best_class(scores: DataFrame, key: str | list[str]) -> DataFrame:
             .select(*keys, F.col("r.label").alias("predicted")))
 
 
-def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float = 1.0) -> DataFrame:
-    """Score and pick the best class: ``keys..., group..., predicted``."""
-    return best_class(score_documents(docs, model, key, alpha), [*_keys(key), *model.group])
-
-
 def score_margin(scores: DataFrame, key: str | list[str]) -> DataFrame:
     """``keys..., predicted, runner_up, margin``: the two best classes and their gap.
 

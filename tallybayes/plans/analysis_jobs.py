@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallybayes.functions.ratios import ratio
-from tallybayes.functions.text import word_tokens
+from tallybayes.functions.text import term_rows, word_tokens
 from tallybayes.operators import evaluation, scoring, sketches
 from tallybayes.operators import model as model_op
 from tallybayes.operators import sampling
@@ -37,7 +37,7 @@ DEFAULT_RETRAIN_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 
 def _training_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = training_documents(spark, tables_dir)
-    return (docs.select("label", F.explode("tokens").alias("term"))
+    return (docs.select("label", term_rows("tokens"))
             .where(F.col("term") != ""))
 
 
@@ -94,7 +94,7 @@ def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
     group.  The result is one grouped model with a row set per group value.
     """
     per_doc_group = F.filter(F.array(*[F.lit(g) for g in groups]), lambda g: g != F.col(group))
-    terms = (docs.select(group, "label", F.explode("tokens").alias("term"))
+    terms = (docs.select(group, "label", term_rows("tokens"))
              .where(F.col("term") != "")
              .groupBy(group, "label", "term").agg(F.count(F.lit(1)).alias("n")))
     term_counts = (terms.select(F.explode(per_doc_group).alias(group), "label", "term", "n")
@@ -161,7 +161,7 @@ def learning_curve(spark: SparkSession, tables_dir: str,
                          .where(F.col("fraction").isNotNull()))
     save_table(train_by_fraction.groupBy("fraction", "label").agg(
         F.count(F.lit(1)).alias("n_docs")), f"{out}/models/class_counts")
-    save_table(train_by_fraction.select("fraction", "label", F.explode("tokens").alias("term"))
+    save_table(train_by_fraction.select("fraction", "label", term_rows("tokens"))
                .where(F.col("term") != "")
                .groupBy("fraction", "label", "term").agg(F.count(F.lit(1)).alias("n")),
                f"{out}/models/term_counts")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybayes.operators.model import Model, fit_tokens, tokenized
+from tallybayes.operators.model import Model, class_doc_counts, class_term_counts, tokenized
 from tallybayes.sources import corpus as corpus_src
 from tallybayes.sources.layouts import save_table
 
@@ -40,8 +40,13 @@ def training_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test documents keyed by ``doc_id`` (unique within the test set) with ``tokens``."""
-    return documents(spark, tables_dir, ("test",)).select("path", "doc_id", "label", "tokens")
+    """Test documents keyed by ``doc_id`` (unique within the test set) with ``tokens``.
+
+    ``doc_id`` is never null; saying so lets every branch of a plan read the
+    same de-duplicated documents, so Spark reuses that shuffle.
+    """
+    return (documents(spark, tables_dir, ("test",)).where(F.col("doc_id").isNotNull())
+            .select("path", "doc_id", "label", "tokens"))
 
 
 def save_model(model: Model, path: str) -> None:
@@ -59,10 +64,13 @@ def load_model(spark: SparkSession, path: str, group: tuple[str, ...] = ()) -> M
 def train_and_save(spark: SparkSession, tables_dir: str, path: str) -> Model:
     """Train on the training corpus, save the model and return it read back from storage.
 
-    Reading it back cuts the lineage: later stages depend on the saved
-    tables, not on re-running the corpus aggregation after a lost executor.
+    Class counts need only paths, so that pass reads no text.  Reading the
+    model back cuts the lineage: later stages depend on the saved tables,
+    not on re-running the corpus aggregation after a lost executor.
     """
-    save_model(fit_tokens(training_documents(spark, tables_dir)), path)
+    train_paths = corpus_src.list_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("train",))
+    model = Model(class_doc_counts(train_paths), class_term_counts(training_documents(spark, tables_dir)))
+    save_model(model, path)
     return load_model(spark, path)
 
 

@@ -124,23 +124,24 @@ def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
     """Whole documents: ``path, set, label, file_name, doc_id, text`` (plus ``extra`` columns).
 
     Text is kept exactly as stored; unreadable files keep a null text.  Copies
-    of a path are identical, so any one of them stands for the document; the
-    aggregation removes copies map-side before the shuffle, which keeps a path
-    listed very many times from loading one task.
+    of a path are identical rows, so a hash ``distinct`` removes them: copies
+    meet map-side before the shuffle (a path listed very many times does not
+    load one task), and no text is sorted.
     """
     docs = (listing.select("path", "text", *extra)
             .where(is_document(root))
             .where(path_parts(root)["set"].isin(*sets))
-            .groupBy("path").agg(F.first("text", ignorenulls=False).alias("text"),
-                                 *[F.first(c).alias(c) for c in extra]))
+            .distinct())
     return docs.select(*_document_columns(root), "text", *extra)
 
 
 def dedupe_listing(listing: DataFrame) -> DataFrame:
-    """One row per distinct path with all its columns and ``n_copies``."""
-    others = [c for c in listing.columns if c != "path"]
-    return (listing.groupBy("path")
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("n_copies")))
+    """One row per distinct path with all its columns and ``n_copies``.
+
+    Copies of a path are identical rows, so grouping by every column is
+    grouping by path, done with a hash aggregate and map-side counting.
+    """
+    return listing.groupBy(*listing.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def path_collisions(documents: DataFrame) -> DataFrame:

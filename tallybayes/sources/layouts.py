@@ -137,9 +137,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content"))
     body = F.regexp_replace("content", r"\n\z", "")
+    numbered = F.transform(F.split(body, "\n", -1),
+                           lambda x, i: F.struct((i + 1).cast("int").alias("line_no"), x.alias("line")))
     return (files.where(F.col("content") != "")
-            .select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
-            .select("source_file", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+            .select("source_file", F.inline(numbered)))
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
