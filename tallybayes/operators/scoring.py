@@ -21,12 +21,14 @@ document row; nothing is a cross join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallybayes.functions.text import term_rows
-from tallybayes.operators.model import Model, class_list, log_unseen_expr, vocabulary
+from tallybayes.operators.model import Model, class_list, vocabulary
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -61,31 +63,64 @@ def candidate_classes(docs: DataFrame, model: Model, key: str | list[str],
             .select(*keys, "doc_len", "c.label", "c.log_prior", "c.log_unseen"))
 
 
-def score_documents_alphas(docs: DataFrame, model: Model, key: str | list[str],
-                           alphas: list[float]) -> DataFrame:
-    """Scores under several smoothing strengths at once: ``keys..., group..., alpha, label, score``.
+def _per_document_alphas(docs: DataFrame, model: Model, keys: list[str],
+                         alphas: list[float]) -> DataFrame:
+    """``keys..., doc_len, m, classes`` where ``m`` maps a class to its matched sums, one per alpha.
 
-    One join and one aggregation serve every ``alpha``: the matched part of
-    the score is summed once per strength in the same aggregate.
+    One join and one aggregation serve every smoothing strength: the matched
+    part of the score is summed once per strength in the same aggregate.
     """
-    keys = [*_keys(key), *model.group]
     tf = term_frequencies(docs, keys)
     counts = model.term_counts.select(*model.group, "label", "term", "n")
     sums = [F.sum(F.col("tf") * F.log((F.col("n") + F.lit(a)) / F.lit(a))).alias(f"m{i}")
             for i, a in enumerate(alphas)]
     matched = (tf.join(counts, [*model.group, "term"])
-               .groupBy(*keys, "label").agg(*sums))
-    frame = (docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"),
-                         F.explode(_class_entries(model, 1.0)).alias("c"))
-             .select(*keys, "doc_len", "c.label", "c.log_prior", "c.n_tokens", "c.vocab_size"))
-    joined = frame.join(matched, [*keys, "label"], "left")
-    per_alpha = [
-        F.struct(F.lit(float(a)).alias("alpha"),
-                 (F.col("log_prior") + F.col("doc_len") * log_unseen_expr(a)
-                  + F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias("score"))
-        for i, a in enumerate(alphas)]
-    return (joined.select(*keys, "label", F.explode(F.array(*per_alpha)).alias("s"))
-            .select(*keys, "s.alpha", "label", "s.score"))
+               .groupBy(*keys, "label").agg(*sums)
+               .groupBy(*keys)
+               .agg(F.map_from_entries(F.collect_list(F.struct(
+                   "label", F.array(*[F.col(f"m{i}") for i in range(len(alphas))]).alias("ms"))))
+                    .alias("m")))
+    lengths = docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"),
+                          _class_entries(model, 1.0).alias("classes"))
+    return lengths.join(matched, keys, "left")
+
+
+def _alpha_score(c: Column, i: int, alpha: float) -> Column:
+    unseen = F.lit(math.log(alpha)) - F.log(c["n_tokens"] + F.lit(alpha) * c["vocab_size"])
+    matched = F.coalesce(F.element_at(F.element_at("m", c["label"]), i + 1), F.lit(0.0))
+    return c["log_prior"] + F.col("doc_len") * unseen + matched
+
+
+def score_documents_alphas(docs: DataFrame, model: Model, key: str | list[str],
+                           alphas: list[float]) -> DataFrame:
+    """Scores under several smoothing strengths at once: ``keys..., group..., alpha, label, score``."""
+    keys = [*_keys(key), *model.group]
+    per_doc = _per_document_alphas(docs, model, keys, alphas)
+    per_alpha = F.array(*[F.struct(F.lit(float(a)).alias("alpha"), F.lit(i).alias("i"))
+                          for i, a in enumerate(alphas)])
+    rows = per_doc.select(*keys, "doc_len", "m", F.explode("classes").alias("c"),
+                          F.inline(per_alpha))
+    score = F.lit(None).cast("double")
+    for i, a in enumerate(alphas):
+        score = F.when(F.col("i") == i, _alpha_score(F.col("c"), i, a)).otherwise(score)
+    return rows.select(*keys, "alpha", F.col("c.label").alias("label"), score.alias("score"))
+
+
+def classify_alphas(docs: DataFrame, model: Model, key: str | list[str],
+                    alphas: list[float]) -> DataFrame:
+    """The best class under each smoothing strength: ``keys..., group..., alpha, predicted``.
+
+    Picked inside each document row, as in ``classify``.
+    """
+    keys = [*_keys(key), *model.group]
+    per_doc = _per_document_alphas(docs, model, keys, alphas)
+    def ranked(i: int, a: float):
+        return lambda c: F.struct((-_alpha_score(c, i, a)).alias("neg"), c["label"].alias("label"))
+
+    best = [F.struct(F.lit(float(a)).alias("alpha"),
+                     F.array_min(F.transform("classes", ranked(i, a)))["label"].alias("predicted"))
+            for i, a in enumerate(alphas)]
+    return per_doc.select(*keys, F.inline(F.array(*best)))
 
 
 def _per_document(docs: DataFrame, model: Model, keys: list[str], alpha: float) -> DataFrame:

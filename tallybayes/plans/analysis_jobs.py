@@ -115,9 +115,7 @@ def _fold_predictions(spark: SparkSession, tables_dir: str, alphas: list[float])
     model = leave_one_out_models(docs, "fold", list(range(FOLDS)))
     save_model(model, f"{out}/models")
     model = load_model(spark, f"{out}/models", ("fold",))
-    scores = scoring.score_documents_alphas(docs.select("path", "fold", "tokens"), model,
-                                            "path", alphas)
-    preds = scoring.best_class(scores, ["path", "fold", "alpha"])
+    preds = scoring.classify_alphas(docs.select("path", "fold", "tokens"), model, "path", alphas)
     save_table(preds.join(docs.select("path", "label"), "path"), f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 

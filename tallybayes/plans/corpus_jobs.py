@@ -34,8 +34,7 @@ def validate_corpus(spark: SparkSession, tables_dir: str, out: str | None = None
     save_table(corpus_src.validate_corpus(files, NEWSWIRE_ROOT), f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
     bad = status.where(~F.col("status").isin(corpus_src.OK, corpus_src.EMPTY))
-    save_table(files.join(bad.select("path", "status"), "path", "left_semi")
-               .join(bad.select("path", "status"), "path"), f"{out}/quarantine")
+    save_table(files.join(bad.select("path", "status"), "path"), f"{out}/quarantine")
     save_table(status.groupBy("status").agg(F.count(F.lit(1)).alias("n_paths")), f"{out}/counts")
     for row in spark.read.parquet(f"{out}/counts").collect():
         log.info("validate_corpus: %s %d", row["status"], row["n_paths"])

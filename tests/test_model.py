@@ -148,3 +148,36 @@ def test_scoring_plan_has_no_python_and_no_cartesian_product(model, test_docs):
     plan = scoring.classify(test_docs, model, "doc_id")._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_several_smoothing_strengths_at_once(spark, model, test_docs):
+    tokens = [(d, t.split()) for d, _, t in TEST]
+    counts = {(r.label, r.term): r.n for r in model.term_counts.collect()}
+    classes = {r.label: r for r in class_table(model).collect()}
+    vocab = {t for _, t in counts}
+    n_all = sum(r.n_docs for r in classes.values())
+    alpha = 0.5
+    got = {(r.doc_id, r.label): r.score for r in
+           scoring.score_documents_alphas(test_docs, model, "doc_id", [1.0, alpha]).collect()
+           if r.alpha == alpha}
+    for doc, toks in tokens:
+        for label, c in classes.items():
+            den = c.n_tokens + alpha * len(vocab)
+            brute = math.log(c.n_docs / n_all) + sum(
+                math.log((counts.get((label, t), 0) + alpha) / den) for t in toks)
+            assert got[(doc, label)] == pytest.approx(brute, abs=1e-9)
+    best = {(r.doc_id, r.alpha): r.predicted for r in
+            scoring.classify_alphas(test_docs, model, "doc_id", [1.0, alpha]).collect()}
+    assert {d: p for (d, a), p in best.items() if a == 1.0} == PREDICTED
+
+
+def test_grouped_models_score_their_own_documents(spark, model, test_docs):
+    grouped = Model(model.class_counts.withColumn("g", F.lit(1)).unionByName(
+                        model.class_counts.where("label <> 'BRAZ'").withColumn("g", F.lit(2))),
+                    model.term_counts.withColumn("g", F.lit(1)).unionByName(
+                        model.term_counts.where("label <> 'BRAZ'").withColumn("g", F.lit(2))),
+                    ("g",))
+    docs = test_docs.withColumn("g", F.lit(1)).unionByName(test_docs.withColumn("g", F.lit(2)))
+    preds = {(r.doc_id, r.g): r.predicted for r in scoring.classify(docs, grouped, "doc_id").collect()}
+    assert {d: p for (d, g), p in preds.items() if g == 1} == PREDICTED
+    assert all(p != "BRAZ" for (d, g), p in preds.items() if g == 2)
