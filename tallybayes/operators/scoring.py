@@ -14,9 +14,12 @@ with the document are joined; the rest of the score is a per-class constant.
 Plan shape: tokens are reduced to ``(doc, term, tf)`` with a map-side partial
 aggregate, joined to the sparse weights on ``term`` (a shuffle join; when one
 term dominates the documents, adaptive execution splits its partition), summed
-per ``(doc, label)`` and laid onto the candidate frame of every document with
-every class.  The candidate frame explodes the bounded class list on each
-document row; nothing is a cross join.
+per ``(doc, label)`` and folded into one map per document (at most one entry
+per class).  That map is joined to the document's length and the model's
+class list, a bounded scalar value, so the rest is per document row: scores
+are the class list exploded there, and the best class is the minimum of
+``(-score, label)`` over the list, taken inside the row.  Nothing is a cross
+join, and no documents-by-classes rows cross a shuffle.
 """
 
 from __future__ import annotations

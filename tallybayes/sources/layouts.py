@@ -209,6 +209,17 @@ def write_label_pairs(pairs: DataFrame, path: str, order_by: str = "position") -
                   F.col(order_by), path)
 
 
+def read_text_model(spark: SparkSession, class_counts_path: str, term_counts_path: str):
+    """A model from its two text files (all part files of each folder).
+
+    Malformed lines are left out; ``export_problems`` over ``read_lines`` of
+    the same paths names them.  A missing path raises an error.
+    """
+    from tallybayes.operators.model import Model
+    return Model(parse_class_counts(read_lines(spark, class_counts_path)),
+                 parse_term_counts(read_lines(spark, term_counts_path)))
+
+
 def save_table(df: DataFrame, path: str) -> None:
     """Save a table as Parquet, refusing an existing output."""
     df.write.mode("errorifexists").parquet(path)

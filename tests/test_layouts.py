@@ -80,3 +80,15 @@ def test_predictions_are_sorted(spark, scratch):
     layouts.write_predictions(preds.repartition(3), out)
     lines = [r.line for r in layouts.read_back(spark, out).orderBy("line_no").collect()]
     assert lines == ["B/1\tZ", "a/1\tY", "b/2\tX"]
+
+
+def test_text_model_reloads_to_the_same_model(spark, scratch):
+    from tallybayes.operators.model import Model, class_table
+    classes = spark.createDataFrame([("A", 2), ("B", 1)], "label string, n_docs long")
+    terms = spark.createDataFrame([("A", "x y", 3), ("B", "x", 1)], "label string, term string, n long")
+    layouts.write_class_counts(classes, os.path.join(scratch, "cc"))
+    layouts.write_term_counts(terms, os.path.join(scratch, "tc"))
+    back = layouts.read_text_model(spark, os.path.join(scratch, "cc"), os.path.join(scratch, "tc"))
+    assert sorted(class_table(back).collect()) == sorted(class_table(Model(classes, terms)).collect())
+    with pytest.raises(Exception):
+        layouts.read_text_model(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "tc")).class_counts.count()
