@@ -108,9 +108,13 @@ def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
 def _fold_predictions(spark: SparkSession, tables_dir: str, alphas: list[float]) -> DataFrame:
     """Out-of-fold predictions ``path, fold, alpha, label, predicted``, saved and read back."""
     out = fresh_dir(spark, "folds")
-    # Fold assignment checkpoints the ranked documents, which cuts the lineage.
     docs = sampling.assign_folds(
         training_documents(spark, tables_dir).select("path", "label", "tokens"), FOLDS)
+    # Both the models and the scoring read the fold-labelled documents: save
+    # them once as Parquet, which reads back faster than the position
+    # checkpoint and cuts the lineage.
+    save_table(docs, f"{out}/docs")
+    docs = spark.read.parquet(f"{out}/docs")
     model = leave_one_out_models(docs, "fold", list(range(FOLDS)))
     save_model(model, f"{out}/models")
     model = load_model(spark, f"{out}/models", ("fold",))
