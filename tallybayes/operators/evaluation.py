@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallybayes.functions.ratios import precision_recall_f1, ratio
+from tallybayes.session import fresh_dir
 
 METRIC_COLUMNS = ["label", "tp", "fn", "fp", "tn", "precision", "recall", "f1"]
 
@@ -119,17 +120,20 @@ def with_position(df: DataFrame, order_by: list[str], position: str = "position"
 
     Rows are range-partitioned and sorted on the order, and each row takes a
     monotonically increasing id, which encodes its partition and its index
-    within the partition.  The frame is checkpointed so that every later pass
-    sees the same rows in the same places; the position is then the index
-    plus the number of rows in earlier partitions (one small row per
-    partition).  The order must be total (unique keys) for the result to be
+    within the partition.  The numbered rows are saved as a table below the
+    checkpoint folder, so every later pass sees the same ids (and the lineage
+    is cut); the position is then the index plus the number of rows in
+    earlier partitions (one small row per partition).  The order must be total (unique keys) for the result to be
     deterministic.
     """
-    n = int(num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True)
+    spark = df.sparkSession
+    n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    saved = fresh_dir(spark, "positions")
+    (df.repartitionByRange(n, *order_by)
+     .sortWithinPartitions(*order_by)
+     .withColumn("_rid", F.monotonically_increasing_id())
+     .write.parquet(saved))
+    ranged = (spark.read.parquet(saved)
               .withColumn("_part", F.shiftright("_rid", 33))
               .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
