@@ -63,6 +63,9 @@ def holdout_split(docs: DataFrame, validation: float = 0.2, seed: int = 42,
 
 
 def assign_folds(docs: DataFrame, k: int = 5, order: str = "path") -> DataFrame:
-    """Add ``fold = (rank - 1) mod k`` with rank the 1-based position in ``order``."""
-    positioned = with_position(docs, [order], "_rank")
-    return positioned.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
+    """Add ``rank``, the 1-based position in ``order``, and ``fold = (rank - 1) mod k``.
+
+    ``rank`` is unique, so it also serves as a compact document key.
+    """
+    positioned = with_position(docs, [order], "rank")
+    return positioned.withColumn("fold", ((F.col("rank") - 1) % k).cast("int"))

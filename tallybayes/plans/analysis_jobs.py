@@ -118,8 +118,9 @@ def _fold_predictions(spark: SparkSession, tables_dir: str, alphas: list[float])
     model = leave_one_out_models(docs, "fold", list(range(FOLDS)))
     save_model(model, f"{out}/models")
     model = load_model(spark, f"{out}/models", ("fold",))
-    preds = scoring.classify_alphas(docs.select("path", "fold", "tokens"), model, "path", alphas)
-    save_table(preds.join(docs.select("path", "label"), "path"), f"{out}/predictions")
+    # The rank is a compact unique key: the scoring shuffles carry a long, not the path.
+    preds = scoring.classify_alphas(docs.select("rank", "fold", "tokens"), model, "rank", alphas)
+    save_table(preds.join(docs.select("rank", "path", "label"), "rank"), f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
