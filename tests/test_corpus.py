@@ -49,6 +49,7 @@ def test_read_directory_keeps_empty_files(spark, scratch):
     _write(root, "train/BRAZ/empty.txt", "")
     _write(root, "train/BRAZ/.hidden", "x\n")
     _write(root, "train/B c+d/x.txt", "y\n")
+    _write(root, "train/AUSTR/sub/n.txt", "nested\n")
     _write(root, "test/AUSTR/1.txt", "wool\n")
     _write(root, "test/BRAZ/1.txt", "coffee\n")
     docs = corpus.read_corpus_directory(spark, root)
