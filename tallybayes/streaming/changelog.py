@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.window import Window
 
 
 class ChangeLog:
@@ -64,9 +63,10 @@ class ChangeLog:
     def current(self, schema: str, keys: list[str], deleted: str | None = None) -> DataFrame:
         """The latest committed row per key; rows flagged in ``deleted`` are dropped."""
         rows = self.read(schema)
-        latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        cur = (rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-               .drop("_r", "batch_id"))
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        # The latest batch's row per key, combined map-side like any aggregate.
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        cur = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
         if deleted:
             cur = cur.where(~F.col(deleted)).drop(deleted)
         return cur
