@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe_tree, packing, quality, simhash, token_counts
+from ..session import fresh_dir
+from . import bpe_tree, chat, markov, packing, quality, secrets, simhash, token_counts, topk, warc
 from .vocabulary import read_vocabulary
 
 
@@ -65,3 +66,42 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = packing.pack(documents(spark, tables), vocabulary, length=2048, end=1)
     return pieces.select("doc_id", "start", (F.octet_length("token_bytes") / 4).cast("long").alias("length"),
                          F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Finds secrets in every document; per document counts, all spans, and a digest of those that patterns find."""
+    found = secrets.with_secrets(documents(spark, tables).select("doc_id", "text"))
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "random")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archives every page, reads the archives back and reports each record."""
+    archives = fresh_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{tables}/pages.parquet"), archives)
+    digest = F.coalesce(F.sha2("payload", 256), F.col("payload_digest"))
+    return warc.read_archives(spark, archives).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def rendered_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Drops logged conversations that are prefixes of others and renders the rest as text."""
+    turns = spark.read.parquet(f"{tables}/conversations.parquet")
+    return chat.rendered(chat.maximal_conversations(turns))
+
+
+def nearest_vectors(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest inner products for every fiftieth embedding, among all others."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k)
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores every document with a model trained on about six sevenths of them, chosen by their ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return markov.score(documents(spark, tables), held_out)

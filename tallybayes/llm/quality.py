@@ -102,7 +102,7 @@ RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
-    Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * t.n_lines),
+    Rule("repeated_lines", lambda t: 2 * t.n_dup_lines > t.n_lines),
     Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 20 * t.n_words),
     Rule("few_letters", lambda t: t.letter_share < 0.6),
 )
