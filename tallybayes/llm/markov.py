@@ -151,6 +151,22 @@ def _train(coded: DataFrame, chain: Chain, passes: int) -> Chain:
     return chain
 
 
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above a count that at most ``most`` words reach, and the end.
+
+    The count comes from a histogram of a few hundred steps, so no task sends
+    its own longest list.
+    """
+    step = F.floor(8 * F.log2("n"))
+    total, least = 0, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += r["count"]
+        if total >= most:
+            least = r.step + 1
+            break
+    return counts.where((step >= least) | (F.col("word") == F.lit(END)))
+
+
 class WordClasses:
     """The most frequent words with their counts, and what is known of all other words by their endings.
 
@@ -158,10 +174,8 @@ class WordClasses:
     """
 
     def __init__(self, counts: DataFrame):
-        first = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(SHARED_WORDS)
-        listed = {bytes(r.word): r.n for r in first.select("word", "n").collect()}
-        if END not in listed:
-            listed = {END: 0}
+        found = [(bytes(r.word), r.n) for r in _frequent(counts, SHARED_WORDS).select("word", "n").collect()]
+        listed = {END: 0} | dict(sorted(found, key=lambda x: (x[0] != END, -x[1], x[0])))
         self.places = {word: i for i, word in enumerate(listed)}
         self.n_own = n_own = min(OWN_CLASS, len(listed))
         self.counts = np.array([*listed.values()], np.int64)
