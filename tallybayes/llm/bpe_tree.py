@@ -11,6 +11,7 @@ piece of a million characters needs no quadratic scan.
 from __future__ import annotations
 
 import heapq
+import math
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,17 +29,21 @@ Tokens = tuple[int, ...]
 class TreeEncoder:
     """Encodes pieces of text, each match of the split pattern separately."""
 
-    REMEMBERED = 200_000
-    SHORT = 16
+    REMEMBERED = 500_000
+    SHORT = 12
 
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks
         self.bytes_of = {i: token for token, i in self.ranks.items()}
         self.known: dict[bytes, Tokens] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.made_of: dict[int, Tokens] = {}
 
-    def merge(self, piece: bytes) -> Tokens:
-        """Encodes by merging the adjacent pair of the lowest rank, leftmost first, until none is left."""
+    def merge(self, piece: bytes, below: float = math.inf) -> Tokens:
+        """Encodes by merging the adjacent pair of the lowest rank, leftmost first, until none is left.
+
+        Only pairs of a rank under ``below`` are merged.
+        """
         ranks = self.ranks
         parts: list[bytes | None] = [piece[i:i + 1] for i in range(len(piece))]
         after = list(range(1, len(parts) + 1))
@@ -46,7 +51,7 @@ class TreeEncoder:
         heap = [(ranks[pair], i, pair) for i in range(len(parts) - 1)
                 if (pair := piece[i:i + 2]) in ranks]
         heapq.heapify(heap)
-        while heap:
+        while heap and heap[0][0] < below:
             _, i, pair = heapq.heappop(heap)
             j = after[i]
             if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != pair:
@@ -60,14 +65,41 @@ class TreeEncoder:
                 heapq.heappush(heap, (ranks[new], before[i], new))
         return tuple(ranks[p] for p in parts if p is not None)
 
+    def halves(self, token: int) -> Tokens:
+        """The two tokens whose merge makes a token."""
+        found = self.made_of.get(token)
+        if found is None:
+            found = self.made_of[token] = self.merge(self.bytes_of[token], below=token)
+        return found
+
     def holds(self, left: int, right: int) -> bool:
-        """Whether two adjacent tokens are the encoding of their bytes."""
+        """Whether two adjacent tokens are the encoding of their bytes.
+
+        Merges happen in the order of ranks.  Going back in time, the token
+        made last is taken apart, and the parts at the seam must never have
+        merged with each other before one of them merged on its own side.
+        """
         found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) >= self.REMEMBERED:
-                self.pairs.clear()
-            found = self.merge(self.bytes_of[left] + self.bytes_of[right]) == (left, right)
-            self.pairs[left, right] = found
+        if found is not None:
+            return found
+        seam, ranks, bytes_of = (left, right), self.ranks, self.bytes_of
+        left_ends = right_ends = math.inf
+        while True:
+            across = ranks.get(bytes_of[left] + bytes_of[right])
+            if across is not None and across < left_ends and across <= right_ends:
+                found = False
+                break
+            singles = len(bytes_of[left]) == 1, len(bytes_of[right]) == 1
+            if all(singles):
+                found = True
+                break
+            if singles[1] or not singles[0] and left > right:
+                left_ends, left = left, self.halves(left)[1]
+            else:
+                right_ends, right = right, self.halves(right)[0]
+        if len(self.pairs) >= self.REMEMBERED:
+            self.pairs.clear()
+        self.pairs[seam] = found
         return found
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -76,13 +108,23 @@ class TreeEncoder:
             return left + right
         i = j = 1
         while True:
-            window = self.merge(b"".join(map(self.bytes_of.__getitem__, left[-i:] + right[:j])))
+            window = self.window(b"".join(map(self.bytes_of.__getitem__, left[-i:] + right[:j])))
             left_holds = i >= len(left) or self.holds(left[-i - 1], window[0])
             right_holds = j >= len(right) or self.holds(window[-1], right[j])
             if left_holds and right_holds:
                 return left[:max(0, len(left) - i)] + window + right[j:]
             i, j = i if left_holds else 2 * i, j if right_holds else 2 * j
 
+    def window(self, piece: bytes) -> Tokens:
+        return self.known.get(piece) or self.remember(piece, self.merge(piece))
+
+    def remember(self, piece: bytes, tokens: Tokens) -> Tokens:
+        if len(piece) <= self.SHORT:
+            if len(self.known) >= self.REMEMBERED:
+                self.known.clear()
+            self.known[piece] = tokens
+        return tokens
+
     def encode_piece(self, piece: bytes) -> Tokens:
         """The tokens of one piece: its halves are encoded and joined."""
         if (rank := self.ranks.get(piece)) is not None:
@@ -90,12 +132,9 @@ class TreeEncoder:
         if (found := self.known.get(piece)) is not None:
             return found
         middle = len(piece) // 2
-        found = self.join(self.encode_piece(piece[:middle]), self.encode_piece(piece[middle:])) if piece else ()
-        if len(piece) <= self.SHORT:
-            if len(self.known) >= self.REMEMBERED:
-                self.known.clear()
-            self.known[piece] = found
-        return found
+        if not middle:
+            return ()
+        return self.remember(piece, self.join(self.encode_piece(piece[:middle]), self.encode_piece(piece[middle:])))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the bytes of 32-bit integers."""

@@ -86,7 +86,7 @@ class ChunkTable(dict):
     empty or starts with white space starts no chunk, and its value is None.
     """
 
-    LIMIT = 300_000
+    LIMIT = 500_000
     LONGEST = 64
 
     def __init__(self, value):
