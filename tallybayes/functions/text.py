@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A suffix that starts at the beginning of the text or at a line break and
-# holds only whitespace (space, tab, CR, LF, form feed, vertical tab):
-# trailing blank lines.  The leftmost match is the longest such suffix.
-TRAILING_BLANK_LINES = r"(?:\A|[\r\n])[ \t\r\n\f\x0B]*\z"
+# White space that makes a line blank.
+BLANKS = " \t\r\n\f\x0B"
 # A separator between terms: a line break (CRLF, LF or CR) or a comma.
 SEPARATOR = r"\r\n|[\r\n,]"
-# A run of separators at the end of the text.
-TRAILING_SEPARATORS = r"(?:\r\n|[\r\n,])+\z"
 # A word of a prose body: a maximal run of characters other than space, tab,
 # LF, CR, form feed and comma.
 WORD = r"[^ \t\n\r\f,]+"
@@ -34,10 +30,14 @@ def cleaned_lines(text: Column | str) -> Column:
     """The text with trailing blank lines removed and no separator at its end.
 
     Separators are line breaks and commas; a trailing run of them would only
-    add empty tokens at the end.
+    add empty tokens at the end.  Trimming takes time in proportion to the
+    text, however long a run of separators or blank lines is.
     """
-    t = F.regexp_replace(_col(text), TRAILING_BLANK_LINES, "")
-    return F.regexp_replace(t, TRAILING_SEPARATORS, "")
+    t = _col(text)
+    core = F.rtrim(t, F.lit(BLANKS))
+    after = F.translate(F.substr(t, F.length(core) + 1), "\r", "\n")
+    last_line = F.concat(core, F.substring_index(after, "\n", 1))
+    return F.when(core == "", core).otherwise(F.rtrim(last_line, F.lit(",\r\n")))
 
 
 def split_lines(cleaned: Column | str) -> Column:

@@ -106,13 +106,6 @@ def vocabulary_size_value(model: Model):
     return model.term_counts.select(F.count_distinct("term")).scalar()
 
 
-def class_token_totals(model: Model) -> DataFrame:
-    """``T_c``: one row per class of ``class_counts``; a class without terms gets 0."""
-    totals = model.term_counts.groupBy("label").agg(F.sum("n").alias("n_tokens"))
-    return (model.class_counts.select("label").join(totals, "label", "left")
-            .select("label", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")))
-
-
 def class_stats(model: Model) -> DataFrame:
     """One row per class: ``group..., label, n_docs, n_tokens, vocab_size, log_prior``.
 
@@ -132,8 +125,10 @@ def class_stats(model: Model) -> DataFrame:
     else:
         classes = classes.withColumn("vocab_size", vocabulary_size_value(model))
     per_group = Window.partitionBy(*g)
+    share = F.col("n_docs") / F.sum("n_docs").over(per_group)
+    # A class without documents can't be the source of one.
     return classes.withColumn(
-        "log_prior", F.log(F.col("n_docs") / F.sum("n_docs").over(per_group)))
+        "log_prior", F.when(F.col("n_docs") == 0, F.lit(float("-inf"))).otherwise(F.log(share)))
 
 
 def log_unseen_expr(alpha: float, n_tokens="n_tokens", vocab_size="vocab_size"):
@@ -149,10 +144,8 @@ def class_table(model: Model, alpha: float = 1.0) -> DataFrame:
 
 
 # The per-class constants travel as one value (an array or map with one
-# entry per class), computed once and attached to every row that needs it.
-# Classes are few next to documents and terms; a model with more classes than
-# this is refused rather than shipped to every task.
-MAX_CLASSES = 1_000_000
+# entry per class), computed once and attached to the rows that need it after
+# their last shuffle.  Classes are few next to documents and terms.
 
 
 def class_list(model: Model, alpha: float = 1.0):
@@ -171,43 +164,20 @@ def class_list(model: Model, alpha: float = 1.0):
             F.struct(F.struct(*g).alias("k"), "classes")))).scalar()
     else:
         value = table.select(F.collect_list(entry)).scalar()
-    return F.when(F.size(value) <= MAX_CLASSES, value).otherwise(
-        F.raise_error(F.lit(f"model has more than {MAX_CLASSES} classes")))
+    return value
 
 
 def class_constant_map(model: Model, field: str, alpha: float = 1.0):
     """One class constant (``log_prior``, ``log_unseen``, ...) as a label-keyed map column."""
-    m = class_table(model, alpha).select(
+    return class_table(model, alpha).select(
         F.map_from_entries(F.collect_list(F.struct("label", field)))).scalar()
-    return F.when(F.size(m) <= MAX_CLASSES, m).otherwise(
-        F.raise_error(F.lit(f"model has more than {MAX_CLASSES} classes")))
-
-
-def class_priors(model: Model) -> DataFrame:
-    """``label, n_docs, log_prior``."""
-    return class_table(model).select("label", "n_docs", "log_prior")
-
-
-def unseen_likelihoods(model: Model, alpha: float = 1.0) -> DataFrame:
-    """``label, log_unseen``: the per-class weight of a term the class never saw."""
-    return class_table(model, alpha).select("label", "log_unseen")
-
-
-def term_weights(model: Model, alpha: float = 1.0) -> DataFrame:
-    """Sparse scoring weights ``label, term, w`` with ``w = ln((n + alpha) / alpha)``.
-
-    A term's log likelihood is ``log_unseen + w``; terms a class never saw
-    have ``w = 0`` and need no row.
-    """
-    return model.term_counts.select(
-        "label", "term", F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("w"))
 
 
 def term_likelihoods(model: Model, alpha: float = 1.0) -> DataFrame:
     """Dense likelihoods: one row per (class, vocabulary term), ``V`` rows per class.
 
     ``label, term, n, log_likelihood``; absent counts are 0.  The dense table
-    is for inspecting a model; scoring uses the sparse ``term_weights``.  The
+    is for inspecting a model; scoring joins the sparse counts.  The
     class side is a bounded list attached to each vocabulary term as an
     array and exploded, so no join pairs the two sides.
     """

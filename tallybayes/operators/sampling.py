@@ -9,7 +9,7 @@ its class is its position minus the position where the class starts.
 
 from __future__ import annotations
 
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +33,13 @@ def rank_within(df: DataFrame, group: list[str], order: list[str], rank: str = "
 
 
 def ceil_share(share: float, n: Column) -> Column:
-    """``ceil(share * n)`` in exact rational arithmetic."""
-    f = Fraction(share).limit_denominator(1_000_000)
-    return F.floor((n * F.lit(f.numerator) + F.lit(f.denominator - 1)) / F.lit(f.denominator)).cast(
-        "long")
+    """``ceil(share * n)`` in exact decimal arithmetic."""
+    return F.ceil(F.lit(Decimal(str(share))) * n.cast("decimal(15,0)")).cast("long")
 
 
 def floor_share(share: float, n: Column) -> Column:
-    """``floor(share * n)`` in exact rational arithmetic."""
-    f = Fraction(share).limit_denominator(1_000_000)
-    return F.floor(n * F.lit(f.numerator) / F.lit(f.denominator)).cast("long")
+    """``floor(share * n)`` in exact decimal arithmetic."""
+    return F.floor(F.lit(Decimal(str(share))) * n.cast("decimal(15,0)")).cast("long")
 
 
 def stratified_sample(docs: DataFrame, fraction: float, seed: int = 42,

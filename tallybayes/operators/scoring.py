@@ -15,8 +15,8 @@ Plan shape: tokens are reduced to ``(doc, term, tf)`` with a map-side partial
 aggregate, joined to the sparse weights on ``term`` (a shuffle join; when one
 term dominates the documents, adaptive execution splits its partition), summed
 per ``(doc, label)`` and folded into one map per document (at most one entry
-per class).  That map is joined to the document's length and the model's
-class list, a bounded scalar value, so the rest is per document row: scores
+per class).  That map is joined to the document's length, and only then does
+the row get the model's class list, so the list crosses no shuffle.  Scores
 are the class list exploded there, and the best class is the minimum of
 ``(-score, label)`` over the list, taken inside the row.  Nothing is a cross
 join, and no documents-by-classes rows cross a shuffle.
@@ -66,7 +66,7 @@ def candidate_classes(docs: DataFrame, model: Model, key: str | list[str],
             .select(*keys, "doc_len", "c.label", "c.log_prior", "c.log_unseen"))
 
 
-def _per_document_alphas(docs: DataFrame, model: Model, keys: list[str],
+def _per_document(docs: DataFrame, model: Model, keys: list[str],
                          alphas: list[float]) -> DataFrame:
     """``keys..., doc_len, m, classes`` where ``m`` maps a class to its matched sums, one per alpha.
 
@@ -83,22 +83,27 @@ def _per_document_alphas(docs: DataFrame, model: Model, keys: list[str],
                .agg(F.map_from_entries(F.collect_list(F.struct(
                    "label", F.array(*[F.col(f"m{i}") for i in range(len(alphas))]).alias("ms"))))
                     .alias("m")))
-    lengths = docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"),
-                          _class_entries(model, 1.0).alias("classes"))
-    return lengths.join(matched, keys, "left")
+    lengths = docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"))
+    return lengths.join(matched, keys, "left").withColumn("classes", _class_entries(model, 1.0))
 
 
 def _alpha_score(c: Column, i: int, alpha: float) -> Column:
     unseen = F.lit(math.log(alpha)) - F.log(c["n_tokens"] + F.lit(alpha) * c["vocab_size"])
     matched = F.coalesce(F.element_at(F.element_at("m", c["label"]), i + 1), F.lit(0.0))
-    return c["log_prior"] + F.col("doc_len") * unseen + matched
+    tokens = F.when(F.col("doc_len") == 0, F.lit(0.0)).otherwise(F.col("doc_len") * unseen + matched)
+    return c["log_prior"] + tokens
+
+
+def _rank(score: Column, label: Column) -> Column:
+    """A value whose minimum has the highest score, then the smallest label; unknown scores come last."""
+    return F.struct((-F.coalesce(score, F.lit(float("-inf")))).alias("neg"), label.alias("label"))
 
 
 def score_documents_alphas(docs: DataFrame, model: Model, key: str | list[str],
                            alphas: list[float]) -> DataFrame:
     """Scores under several smoothing strengths at once: ``keys..., group..., alpha, label, score``."""
     keys = [*_keys(key), *model.group]
-    per_doc = _per_document_alphas(docs, model, keys, alphas)
+    per_doc = _per_document(docs, model, keys, alphas)
     per_alpha = F.array(*[F.struct(F.lit(float(a)).alias("alpha"), F.lit(i).alias("i"))
                           for i, a in enumerate(alphas)])
     rows = per_doc.select(*keys, "doc_len", "m", F.explode("classes").alias("c"),
@@ -116,9 +121,9 @@ def classify_alphas(docs: DataFrame, model: Model, key: str | list[str],
     Picked inside each document row, as in ``classify``.
     """
     keys = [*_keys(key), *model.group]
-    per_doc = _per_document_alphas(docs, model, keys, alphas)
+    per_doc = _per_document(docs, model, keys, alphas)
     def ranked(i: int, a: float):
-        return lambda c: F.struct((-_alpha_score(c, i, a)).alias("neg"), c["label"].alias("label"))
+        return lambda c: _rank(_alpha_score(c, i, a), c["label"])
 
     best = [F.struct(F.lit(float(a)).alias("alpha"),
                      F.array_min(F.transform("classes", ranked(i, a)))["label"].alias("predicted"))
@@ -126,33 +131,6 @@ def classify_alphas(docs: DataFrame, model: Model, key: str | list[str],
     return per_doc.select(*keys, F.inline(F.array(*best)))
 
 
-def _per_document(docs: DataFrame, model: Model, keys: list[str], alpha: float) -> DataFrame:
-    """``keys..., doc_len, m, classes``: each document with its matched sums and the class list.
-
-    ``m`` maps a class to the matched part of the score (classes sharing no
-    term with the document are absent).  The matched sums of a document are
-    folded into one map, at most one entry per class, and joined to the
-    document on its key, so everything after this is per document row.
-    """
-    tf = term_frequencies(docs, keys)
-    weights = model.term_counts.select(
-        *model.group, "label", "term",
-        F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha)).alias("w"))
-    matched = (tf.join(weights, [*model.group, "term"])
-               .groupBy(*keys, "label")
-               .agg(F.sum(F.col("tf") * F.col("w")).alias("matched"))
-               .groupBy(*keys)
-               .agg(F.map_from_entries(F.collect_list(F.struct("label", "matched"))).alias("m")))
-    lengths = docs.select(*keys, F.size("tokens").cast("long").alias("doc_len"),
-                          _class_entries(model, alpha).alias("classes"))
-    return lengths.join(matched, keys, "left")
-
-
-def _score(c: Column) -> Column:
-    return (c["log_prior"] + F.col("doc_len") * c["log_unseen"]
-            + F.coalesce(F.element_at("m", c["label"]), F.lit(0.0)))
-
-
 def score_documents(docs: DataFrame, model: Model, key: str | list[str],
                     alpha: float = 1.0) -> DataFrame:
     """Log joint probability of every document under every class: ``keys..., label, score``.
@@ -163,9 +141,10 @@ def score_documents(docs: DataFrame, model: Model, key: str | list[str],
     partitioned by document.
     """
     keys = [*_keys(key), *model.group]
-    per_doc = _per_document(docs, model, keys, alpha)
+    per_doc = _per_document(docs, model, keys, [alpha])
     return (per_doc.select(*keys, "doc_len", "m", F.explode("classes").alias("c"))
-            .select(*keys, F.col("c.label").alias("label"), _score(F.col("c")).alias("score")))
+            .select(*keys, F.col("c.label").alias("label"),
+                    _alpha_score(F.col("c"), 0, alpha).alias("score")))
 
 
 def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float = 1.0) -> DataFrame:
@@ -176,22 +155,15 @@ def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float =
     smallest label in byte order.  No documents-by-classes rows are formed.
     """
     keys = [*_keys(key), *model.group]
-    per_doc = _per_document(docs, model, keys, alpha)
-    ranked = F.transform("classes", lambda c: F.struct((-_score(c)).alias("neg"), c["label"].alias("label")))
+    per_doc = _per_document(docs, model, keys, [alpha])
+    ranked = F.transform("classes", lambda c: _rank(_alpha_score(c, 0, alpha), c["label"]))
     return per_doc.select(*keys, F.array_min(ranked)["label"].alias("predicted"))
 
 
 def _ranked(scores: DataFrame, keys: list[str]) -> DataFrame:
     # Ascending order of (-score, label): highest score first, ties to the
     # smallest label in byte order.
-    return scores.select(*keys, F.struct((-F.col("score")).alias("neg"), "label").alias("r"))
-
-
-def best_class(scores: DataFrame, key: str | list[str]) -> DataFrame:
-    """``keys..., predicted``: the highest-scoring class, ties to the smallest label."""
-    keys = _keys(key)
-    return (_ranked(scores, keys).groupBy(*keys).agg(F.min("r").alias("r"))
-            .select(*keys, F.col("r.label").alias("predicted")))
+    return scores.select(*keys, _rank(F.col("score"), F.col("label")).alias("r"))
 
 
 def score_margin(scores: DataFrame, key: str | list[str]) -> DataFrame:

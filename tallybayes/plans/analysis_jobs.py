@@ -125,10 +125,11 @@ def _fold_predictions(spark: SparkSession, tables_dir: str, alphas: list[float])
 
 
 def k_fold_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold cross-validated accuracy per fold, the folder label as truth."""
+    """Cross-validated accuracy of each of the five folds, empty ones included; the folder label is the truth."""
     preds = _fold_predictions(spark, tables_dir, [1.0])
-    return (preds.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n_docs"),
+    folds = spark.range(FOLDS).select(F.col("id").cast("int").alias("fold"))
+    return (folds.join(preds, "fold", "left").groupBy("fold").agg(
+        F.count("path").alias("n_docs"),
         F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"))
         .select("fold", "n_docs", "n_correct",
                 ratio(F.col("n_correct"), F.col("n_docs")).alias("accuracy")))

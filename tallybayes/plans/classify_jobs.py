@@ -9,8 +9,11 @@ most the stage it was running.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallybayes.operators import evaluation
 from tallybayes.operators import scoring
@@ -49,26 +52,47 @@ def classify_test_corpus(spark: SparkSession, tables_dir: str, out: str | None =
     return preds.select("doc_id", "predicted")
 
 
-def current_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_labels(spark: SparkSession, tables_dir: str, reviews: DataFrame) -> DataFrame:
     """Current review per path with ``in_corpus`` (a test document of the corpus)."""
     test_paths = (corpus_src.list_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("test",))
                   .select(F.col("path").alias("doc_path"), F.lit(True).alias("in_corpus")))
-    current = evaluation.current_reviews(table(spark, tables_dir, "gold_labels"))
+    current = evaluation.current_reviews(reviews)
     return (current.join(test_paths, "doc_path", "left")
             .withColumn("in_corpus", F.coalesce("in_corpus", F.lit(False))))
 
 
+def _latest_version(spark: SparkSession, out: str) -> tuple[int, str | None]:
+    """Number and folder of the last completed version of the labels in ``out``."""
+    try:
+        last = spark.read.parquet(f"{out}/versions").orderBy(F.desc("id")).first()
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return 0, None
+        raise
+    return last["id"], f"{out}/{last['folder']}"
+
+
 def merge_gold_labels(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert all reviews into a current-labels table and report reviews of unknown paths.
+    """Upsert the reviews into the current-labels table in ``out`` and report reviews of unknown paths.
 
-    The current label is a pure function of the set of reviews, so an upsert
-    is the same computation over the saved table's reviews plus the new ones.
+    All distinct reviews are kept beside the labels, so batches give the same
+    table in any order and with repeats.  Each call saves a new version
+    (``reviews``, ``labels`` and ``unknown_paths``), which counts only once it
+    is complete.
     """
     out = out or fresh_dir(spark, "current_labels")
-    layouts.save_table(current_labels(spark, tables_dir), out)
-    labels = spark.read.parquet(out)
-    unknown = labels.where(~F.col("in_corpus")).count()
-    log.info("merge_gold_labels: %d reviewed paths are not test documents", unknown)
+    number, last = _latest_version(spark, out)
+    reviews = table(spark, tables_dir, "gold_labels").select("doc_path", "actual", "reviewed_at", "reviewer")
+    if last:
+        reviews = reviews.union(spark.read.parquet(f"{last}/reviews"))
+    folder = f"version-{uuid.uuid4().hex}"
+    layouts.save_table(reviews.distinct(), f"{out}/{folder}/reviews")
+    reviews = spark.read.parquet(f"{out}/{folder}/reviews")
+    layouts.save_table(current_labels(spark, tables_dir, reviews), f"{out}/{folder}/labels")
+    labels = spark.read.parquet(f"{out}/{folder}/labels")
+    layouts.save_table(labels.where(~F.col("in_corpus")), f"{out}/{folder}/unknown_paths")
+    version = spark.createDataFrame([(number + 1, folder)], "id int, folder string")
+    version.write.mode("append").parquet(f"{out}/versions")
     return labels.select("doc_path", "actual", "reviewed_at", "reviewer", "n_reviews", "in_corpus")
 
 
@@ -176,11 +200,11 @@ def evaluate_single_class(spark: SparkSession, tables_dir: str,
 
 
 def saved_text_model(spark: SparkSession, tables_dir: str) -> Model:
-    """The model saved as text by the older system; fails if it is missing."""
-    class_counts = read_class_counts(spark, tables_dir)
-    if class_counts.isEmpty():
-        raise FileNotFoundError("no saved class counts: the saved model is missing")
-    return Model(class_counts, read_term_counts(spark, tables_dir))
+    """The model saved as text by the older system; fails if either of its tables is missing."""
+    model = Model(read_class_counts(spark, tables_dir), read_term_counts(spark, tables_dir))
+    if model.class_counts.isEmpty() or model.term_counts.isEmpty():
+        raise FileNotFoundError("the saved model lacks its class counts or its term counts")
+    return model
 
 
 def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:

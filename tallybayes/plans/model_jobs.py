@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybayes.operators import model as model_op
 from tallybayes.operators import scoring
 from tallybayes.operators.model import Model
-from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, load_model, test_documents,
+from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, test_documents,
                                      train_and_save, training_documents)
 from tallybayes.session import fresh_dir
 from tallybayes.sources import corpus as corpus_src
@@ -19,27 +19,23 @@ def _trained(spark: SparkSession, tables_dir: str) -> Model:
 
 
 def count_class_documents(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Training documents per class; saved as ``label<TAB>n_docs`` lines and as a table.
+    """Training documents per class, saved as a table, which holds any label.
 
-    Only the path column of the listing is read.  Both outputs refuse to
-    overwrite an existing folder.
+    Only the path column of the listing is read.  An existing folder is
+    refused.  ``write_class_counts`` saves the counts as text.
     """
     out = out or fresh_dir(spark, "class_counts")
     docs = corpus_src.list_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("train",))
     layouts.save_table(model_op.class_doc_counts(docs), f"{out}/table")
-    counts = spark.read.parquet(f"{out}/table")
-    layouts.write_class_counts(counts, f"{out}/text")
-    return counts
+    return spark.read.parquet(f"{out}/table")
 
 
 def count_class_terms(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Occurrences of every term per class; saved as ``label,term<TAB>n`` lines and as a table."""
+    """Occurrences of every term per class, saved as a table, which holds any label and term."""
     out = out or fresh_dir(spark, "term_counts")
     counts = model_op.class_term_counts(training_documents(spark, tables_dir))
     layouts.save_table(counts, f"{out}/table")
-    counts = spark.read.parquet(f"{out}/table")
-    layouts.write_term_counts(counts, f"{out}/text")
-    return counts
+    return spark.read.parquet(f"{out}/table")
 
 
 def train_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -114,9 +110,3 @@ def score_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised class probabilities of each test document."""
     return scoring.class_posteriors(_saved_scores(spark, tables_dir), "doc_id")
-
-
-def reload(spark: SparkSession, path: str) -> Model:
-    """A model saved by ``train_model`` or ``save_model``."""
-    return load_model(spark, path)
-

@@ -13,6 +13,9 @@ shuffle, the de-duplication by path.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +44,8 @@ def path_parts(root: str, path: Column | str = "path") -> dict[str, Column]:
     set_col = F.lit(None).cast("string")
     for s in reversed(SETS):
         set_col = F.when(p.startswith(prefix + s + "/"), F.lit(s)).otherwise(set_col)
-    rest = F.substring(p, len(prefix) + 1, 1 << 30)
-    rest = F.substring(rest, F.locate("/", rest) + 1, 1 << 30)
+    rest = F.substr(p, F.lit(len(prefix) + 1))
+    rest = F.substr(rest, F.locate("/", rest) + 1)
     segments = F.split(rest, "/", -1)
     label = F.element_at(segments, 1)
     file_name = F.element_at(segments, -1)
@@ -78,6 +81,12 @@ def is_document(root: str, path: Column | str = "path") -> Column:
     return p.startswith(_prefix(root)) & path_status(root, p).isNull()
 
 
+def in_sets(root: str, sets: tuple[str, ...], path: Column | str = "path") -> Column:
+    """True where ``path`` lies in one of the set folders; Parquet prunes on these prefixes."""
+    p = F.col(path) if isinstance(path, str) else path
+    return reduce(or_, (p.startswith(f"{_prefix(root)}{s}/") for s in sets))
+
+
 def validate_corpus(listing: DataFrame, root: str) -> DataFrame:
     """One row per distinct listed path: ``path, n_listed, status``.
 
@@ -113,8 +122,7 @@ def list_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS) ->
     One row per distinct document path; empty and unreadable files are kept.
     """
     docs = (listing.select("path")
-            .where(is_document(root))
-            .where(path_parts(root)["set"].isin(*sets))
+            .where(in_sets(root, sets) & is_document(root))
             .distinct())
     return docs.select(*_document_columns(root))
 
@@ -129,8 +137,7 @@ def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
     load one task), and no text is sorted.
     """
     docs = (listing.select("path", "text", *extra)
-            .where(is_document(root))
-            .where(path_parts(root)["set"].isin(*sets))
+            .where(in_sets(root, sets) & is_document(root))
             .distinct())
     return docs.select(*_document_columns(root), "text", *extra)
 

@@ -58,7 +58,7 @@ def _export_fields(lines: DataFrame) -> DataFrame:
         _count(count_text).alias("_count"),
         (comma > 0).alias("_has_comma"),
         F.when(comma > 0, F.substring(key, F.lit(1), comma - 1)).alias("_tc_label"),
-        F.when(comma > 0, F.substring(key, comma + 1, F.lit(1 << 30))).alias("_tc_term"))
+        F.when(comma > 0, F.substr(key, comma + 1)).alias("_tc_term"))
 
 
 def parse_class_counts(lines: DataFrame) -> DataFrame:
