@@ -16,7 +16,7 @@ from tallybayes.operators import sampling
 from tallybayes.operators.model import Model
 from tallybayes.plans.common import (NEWSWIRE_ROOT, documents, listing, load_model,
                                      save_model, table, test_documents, test_path,
-                                     training_documents)
+                                     train_and_save, training_documents)
 from tallybayes.plans.classify_jobs import read_class_counts, read_term_counts
 from tallybayes.plans.model_jobs import score_margin
 from tallybayes.session import fresh_dir
@@ -105,20 +105,26 @@ def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
     return Model(class_counts, term_counts, (group,))
 
 
+def folded_training(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, Model]:
+    """Training documents with their fold, and for each fold the model of the other folds.
+
+    ``rank, fold, path, label, tokens`` and a model grouped by ``fold``, both
+    saved below ``out``.  Folds follow from the paths alone, so only those are
+    sorted.  ``rank`` is a compact unique key: scoring shuffles carry a long,
+    not the path.
+    """
+    folds = sampling.assign_folds(_training_listing(spark, tables_dir).select("path"), FOLDS)
+    docs = training_documents(spark, tables_dir).select("path", "label", "tokens")
+    save_table(docs.join(folds, "path"), f"{out}/docs")
+    docs = spark.read.parquet(f"{out}/docs")
+    save_model(leave_one_out_models(docs, "fold", list(range(FOLDS))), f"{out}/models")
+    return docs, load_model(spark, f"{out}/models", ("fold",))
+
+
 def _fold_predictions(spark: SparkSession, tables_dir: str, alphas: list[float]) -> DataFrame:
     """Out-of-fold predictions ``path, fold, alpha, label, predicted``, saved and read back."""
     out = fresh_dir(spark, "folds")
-    docs = sampling.assign_folds(
-        training_documents(spark, tables_dir).select("path", "label", "tokens"), FOLDS)
-    # Both the models and the scoring read the fold-labelled documents: save
-    # them once as Parquet, which reads back faster than the position
-    # checkpoint and cuts the lineage.
-    save_table(docs, f"{out}/docs")
-    docs = spark.read.parquet(f"{out}/docs")
-    model = leave_one_out_models(docs, "fold", list(range(FOLDS)))
-    save_model(model, f"{out}/models")
-    model = load_model(spark, f"{out}/models", ("fold",))
-    # The rank is a compact unique key: the scoring shuffles carry a long, not the path.
+    docs, model = folded_training(spark, tables_dir, out)
     preds = scoring.classify_alphas(docs.select("rank", "fold", "tokens"), model, "rank", alphas)
     save_table(preds.join(docs.select("rank", "path", "label"), "rank"), f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
@@ -154,20 +160,25 @@ def learning_curve(spark: SparkSession, tables_dir: str,
     """Test accuracy of models trained on the first landed share of the training data."""
     fractions = fractions or CURVE_FRACTIONS
     out = fresh_dir(spark, "learning_curve")
-    train = documents(spark, tables_dir, ("train",), ("landed_at",)).select(
-        "path", "label", "tokens", "landed_at")
-    positioned = evaluation.with_position(train, ["landed_at", "path"], "rank")
-    n_all = train.select(F.count(F.lit(1))).scalar()
+    landed = (corpus_src.read_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("train",), ("landed_at",), text=False)
+              .select("path", "label", "landed_at"))
+    positioned = evaluation.with_position(landed, ["landed_at", "path"], "rank")
+    n_all = positioned.select(F.count(F.lit(1))).scalar()
     cutoffs = [(float(f), sampling.ceil_share(f, n_all)) for f in fractions]
-    member = F.array(*[F.when(F.col("rank") <= c, F.lit(f)) for f, c in cutoffs])
-    train_by_fraction = (positioned.select(F.explode(member).alias("fraction"), "label", "tokens")
-                         .where(F.col("fraction").isNotNull()))
-    save_table(train_by_fraction.groupBy("fraction", "label").agg(
-        F.count(F.lit(1)).alias("n_docs")), f"{out}/models/class_counts")
-    save_table(train_by_fraction.select("fraction", "label", term_rows("tokens"))
-               .where(F.col("term") != "")
-               .groupBy("fraction", "label", "term").agg(F.count(F.lit(1)).alias("n")),
-               f"{out}/models/term_counts")
+    # Each document is counted once, in the band of the smallest share that holds it; shares add up their bands.
+    band = F.array_min(F.array(*[F.when(F.col("rank") <= c, F.lit(f)) for f, c in cutoffs]))
+    banded = positioned.select("path", "label", band.alias("band")).where(F.col("band").isNotNull())
+    shares = F.explode(F.filter(F.array(*[F.lit(f) for f, _ in cutoffs]), lambda f: f >= F.col("band")))
+
+    def added_up(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+        return (counts.select(shares.alias("fraction"), *keys, value)
+                .groupBy("fraction", *keys).agg(F.sum(value).cast("long").alias(value)))
+
+    classes = banded.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n_docs"))
+    terms = (training_documents(spark, tables_dir).select("path", "tokens").join(banded, "path")
+             .select("band", "label", term_rows("tokens")).where(F.col("term") != "")
+             .groupBy("band", "label", "term").agg(F.count(F.lit(1)).alias("n")))
+    save_model(Model(added_up(classes, ["label"], "n_docs"), added_up(terms, ["label", "term"], "n")), f"{out}/models")
     model = load_model(spark, f"{out}/models", ("fraction",))
     tests = test_documents(spark, tables_dir).select(
         "doc_id", "tokens", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction"))
@@ -198,18 +209,18 @@ def learning_curve(spark: SparkSession, tables_dir: str,
 def train_test_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test documents whose text is byte-equal to some training document's text.
 
-    Texts are compared by SHA-256 digest and length, so text never crosses a
-    shuffle.  Training texts are first reduced to one row per digest (count
-    of paths, set of labels), so a text copied into very many training files
-    is one row and no pairs of documents are formed.
+    Texts are compared by SHA-256 digest and length, both made in the scan, so
+    text never crosses a shuffle.  Training texts are first reduced to one row
+    per digest (count of paths, set of labels), so a text copied into very
+    many training files is one row and no pairs of documents are formed.
     """
-    digest = [F.sha2(F.col("text"), 256).alias("digest"), F.length("text").alias("len")]
-    docs = corpus_src.read_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT).where(
-        F.col("text").isNotNull() & (F.col("text") != ""))
-    train = (docs.where(F.col("set") == "train").select("label", *digest)
+    hashed = (listing(spark, tables_dir).where(F.col("text") != "")
+              .select("path", F.sha2("text", 256).alias("digest"), F.length("text").alias("len")))
+    docs = corpus_src.read_corpus(hashed, NEWSWIRE_ROOT, extra=("digest", "len"), text=False)
+    train = (docs.where(F.col("set") == "train")
              .groupBy("digest", "len").agg(F.count(F.lit(1)).alias("n_copies"),
                                            F.collect_set("label").alias("labels")))
-    test = docs.where(F.col("set") == "test").select("doc_id", "label", *digest)
+    test = docs.where(F.col("set") == "test").select("doc_id", "label", "digest", "len")
     return (test.join(train, ["digest", "len"])
             .select("doc_id", "n_copies",
                     F.array_contains("labels", F.col("label")).alias("same_label")))
@@ -225,7 +236,7 @@ def merge_model_counts(spark: SparkSession, tables_dir: str, out: str | None = N
     """The older saved model plus the current one, counts added; both merged tables saved."""
     out = out or fresh_dir(spark, "merged_model")
     old = Model(read_class_counts(spark, tables_dir), read_term_counts(spark, tables_dir))
-    new = model_op.fit_tokens(training_documents(spark, tables_dir))
+    new = train_and_save(spark, tables_dir, fresh_dir(spark, "model"))
     save_model(model_op.merge_models(old, new), out)
     return load_model(spark, out).term_counts
 
@@ -255,10 +266,12 @@ def update_counts(spark: SparkSession, docs: DataFrame, saved: str, target: str)
     """Upsert the documents of ``docs`` not yet counted in the model at ``saved`` into ``target``.
 
     ``docs`` has ``path, label, tokens, landed_at``.  The new cutoff is the
-    latest ``landed_at`` counted.
+    latest ``landed_at`` counted.  Files that landed before the saved cutoff
+    are counted already, so the scan leaves them out.
     """
     counted = spark.read.parquet(f"{saved}/counted_paths")
-    new = docs.join(counted, "path", "left_anti")
+    cutoff = spark.read.parquet(f"{saved}/cutoff").first()["cutoff"]
+    new = docs.where(F.col("landed_at") >= F.lit(cutoff)).join(counted, "path", "left_anti")
     save_table(new.select("path", "label", "tokens", "landed_at"), f"{target}/new_docs")
     new = spark.read.parquet(f"{target}/new_docs")
     merged = model_op.merge_models(load_model(spark, saved), model_op.fit_tokens(new))

@@ -17,9 +17,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tallybayes.operators import evaluation
 from tallybayes.operators import scoring
-from tallybayes.operators.model import Model
+from tallybayes.operators.model import Model, fit_tokens, tokenized
 from tallybayes.plans.model_jobs import count_class_documents, count_class_terms
-from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, log, table, test_documents,
+from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, load_model, save_model, table, test_documents,
                                      test_path, train_and_save)
 from tallybayes.session import fresh_dir
 from tallybayes.sources import corpus as corpus_src
@@ -176,14 +176,13 @@ def read_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         _export(spark, tables_dir, "predictions").select("source_file", "line_no", "line"))
 
 
-def read_label_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved ``actual predicted`` pairs; the number of skipped lines is logged."""
+def read_label_pairs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Saved ``actual predicted`` pairs; the lines that are none are saved in ``skipped_lines`` in ``out``."""
+    out = out or fresh_dir(spark, "label_pairs")
     lines = _export(spark, tables_dir, "label_pairs").select("source_file", "line_no", "line")
-    pairs = layouts.parse_label_pairs(lines)
     valid, _, _ = layouts.label_pair_fields(layouts.clean_line("line"))
-    skipped = lines.where(~valid).count()
-    log.info("read_label_pairs: skipped %d lines", skipped)
-    return pairs
+    layouts.save_table(lines.where(~valid), f"{out}/skipped_lines")
+    return layouts.parse_label_pairs(lines)
 
 
 def class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,24 +198,60 @@ def evaluate_single_class(spark: SparkSession, tables_dir: str,
     return evaluation.single_class_metrics(pairs, label)
 
 
-def saved_text_model(spark: SparkSession, tables_dir: str) -> Model:
-    """The model saved as text by the older system; fails if either of its tables is missing."""
-    model = Model(read_class_counts(spark, tables_dir), read_term_counts(spark, tables_dir))
+def _complete(model: Model) -> Model:
     if model.class_counts.isEmpty() or model.term_counts.isEmpty():
         raise FileNotFoundError("the saved model lacks its class counts or its term counts")
     return model
 
 
-def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify the test corpus with the model saved as text; malformed lines are reported."""
+def saved_text_model(spark: SparkSession, tables_dir: str) -> Model:
+    """The model saved as text by the older system; fails if either of its tables is missing."""
+    return _complete(Model(read_class_counts(spark, tables_dir), read_term_counts(spark, tables_dir)))
+
+
+def classify_with_saved_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Classify the test corpus with the model saved as text; malformed lines go to ``malformed_lines`` in ``out``."""
+    out = out or fresh_dir(spark, "saved_model")
     lines = table(spark, tables_dir, "export_lines").where(
         F.col("export").isin("class_sum", "term_counts"))
-    log.info("classify_with_saved_model: %d malformed model lines",
-             layouts.export_problems(lines).count())
+    layouts.save_table(layouts.export_problems(lines), f"{out}/malformed_lines")
     model = saved_text_model(spark, tables_dir)
     return scoring.classify(test_documents(spark, tables_dir), model, "doc_id")
 
 
+def classify_with_model_files(spark: SparkSession, tables_dir: str, class_counts: str, term_counts: str,
+                              out: str | None = None) -> DataFrame:
+    """Classify the test corpus with a model read from two folders of text files.
+
+    Every file in a folder counts, and how lines are spread over files doesn't
+    matter.  Malformed lines are left out and saved in ``malformed_lines`` in
+    ``out``; a folder without any valid line is an error.
+    """
+    out = out or fresh_dir(spark, "model_files")
+    lines = (layouts.file_lines(spark, class_counts).withColumn("export", F.lit("class_sum"))
+             .union(layouts.file_lines(spark, term_counts).withColumn("export", F.lit("term_counts"))))
+    layouts.save_table(layouts.export_problems(lines.select("export", "source_file", "line")), f"{out}/malformed_lines")
+    model = _complete(layouts.read_text_model(spark, class_counts, term_counts))
+    save_model(model, f"{out}/model")
+    return scoring.classify(test_documents(spark, tables_dir), load_model(spark, f"{out}/model"), "doc_id")
+
+
+def classify_corpus_directory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train on the files below ``<root>/train`` and classify those below ``<root>/test``: ``doc_id, predicted``.
+
+    The folder that holds a file names its class.  Terms, the model and the
+    predictions are saved in ``out``; an existing output is an error.
+    """
+    out = out or fresh_dir(spark, "corpus_directory")
+    files = tokenized(corpus_src.read_corpus_directory(spark, root), "lines")
+    layouts.save_table(files.select("set", "label", "doc_id", "tokens"), f"{out}/documents")
+    docs = spark.read.parquet(f"{out}/documents")
+    save_model(fit_tokens(docs.where(F.col("set") == "train")), f"{out}/model")
+    tests = docs.where(F.col("set") == "test").select("doc_id", "tokens")
+    layouts.save_table(scoring.classify(tests, load_model(spark, f"{out}/model"), "doc_id"), f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
 def legacy_vs_new_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current predictions next to the older run's predictions for the same file name."""
     preds = trained_predictions(spark, tables_dir, fresh_dir(spark, "legacy_vs_new"))
@@ -253,11 +288,10 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_label_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write positional pairs as text, report those left out, read the lines back."""
+    """Write positional pairs as text, save those that the layout can't hold as a table, read the lines back."""
     out = fresh_dir(spark, "label_pairs")
     preds = trained_predictions(spark, tables_dir, out)
     layouts.save_table(positional_pairs(preds), f"{out}/pairs")
     pairs = spark.read.parquet(f"{out}/pairs")
-    left_out = pairs.where(layouts.pair_unwritable(F.col("actual"), F.col("predicted"))).count()
-    log.info("write_label_pairs: %d pairs left out", left_out)
+    layouts.save_table(pairs.where(layouts.pair_unwritable(F.col("actual"), F.col("predicted"))), f"{out}/left_out")
     return _write_and_read_back(spark, pairs, layouts.write_label_pairs, "label_pairs_text")

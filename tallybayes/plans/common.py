@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from tallybayes.operators.model import Model, class_doc_counts, class_term_count
 from tallybayes.sources import corpus as corpus_src
 from tallybayes.sources.layouts import save_table
 
-log = logging.getLogger("tallybayes")
-
 # Root of the class-folder corpus as its paths appear in the listing table.
 NEWSWIRE_ROOT = "/corpora/newswire"
 TEST_PREFIX = NEWSWIRE_ROOT + "/test/"

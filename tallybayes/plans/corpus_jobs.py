@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybayes.functions.text import word_tokens
 from tallybayes.operators.model import explode_terms as explode_terms_op
-from tallybayes.plans.common import (NEWSWIRE_ROOT, documents, listing, log, table)
+from tallybayes.plans.common import (NEWSWIRE_ROOT, documents, listing, table)
 from tallybayes.session import fresh_dir
 from tallybayes.sources import corpus as corpus_src
 from tallybayes.sources.layouts import save_table
@@ -36,8 +36,6 @@ def validate_corpus(spark: SparkSession, tables_dir: str, out: str | None = None
     bad = status.where(~F.col("status").isin(corpus_src.OK, corpus_src.EMPTY))
     save_table(files.join(bad.select("path", "status"), "path"), f"{out}/quarantine")
     save_table(status.groupBy("status").agg(F.count(F.lit(1)).alias("n_paths")), f"{out}/counts")
-    for row in spark.read.parquet(f"{out}/counts").collect():
-        log.info("validate_corpus: %s %d", row["status"], row["n_paths"])
     return status
 
 

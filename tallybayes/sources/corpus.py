@@ -128,18 +128,21 @@ def list_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS) ->
 
 
 def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
-                extra: tuple[str, ...] = ()) -> DataFrame:
+                extra: tuple[str, ...] = (), text: bool = True) -> DataFrame:
     """Whole documents: ``path, set, label, file_name, doc_id, text`` (plus ``extra`` columns).
 
+    Without ``text``, that column is neither read nor returned.
+
     Text is kept exactly as stored; unreadable files keep a null text.  Copies
     of a path are identical rows, so a hash ``distinct`` removes them: copies
     meet map-side before the shuffle (a path listed very many times does not
     load one task), and no text is sorted.
     """
-    docs = (listing.select("path", "text", *extra)
+    kept = [*(["text"] if text else []), *extra]
+    docs = (listing.select("path", *kept)
             .where(in_sets(root, sets) & is_document(root))
             .distinct())
-    return docs.select(*_document_columns(root), "text", *extra)
+    return docs.select(*_document_columns(root), *kept)
 
 
 def dedupe_listing(listing: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.operators.evaluation import with_position
+from tallybayes.operators.sampling import rank_within
 
 # ``(?s)`` lets '.' cross a stray line break; ``\A``/``\z`` anchor the whole line.
 _LAST_TAB = r"(?s)\A(.*)\t([^\t]*)\z"
@@ -81,14 +82,8 @@ def parse_term_counts(lines: DataFrame) -> DataFrame:
             .agg(F.sum("_count").cast("long").alias("n")))
 
 
-def export_problems(lines: DataFrame, kind_col: str = "export") -> DataFrame:
-    """Invalid class-count and term-count lines with the first ``reason`` that applies.
-
-    ``lines`` has ``line`` and a column naming the layout (``class_sum`` or
-    ``term_counts``); every other column is kept.  Reasons, in order: blank,
-    no_tab, bad_count, no_comma (term counts), empty_label, empty_term (term
-    counts).  Valid lines give no row.
-    """
+def _checked_fields(lines: DataFrame, kind_col: str) -> DataFrame:
+    """Lines of both layouts with their ``_label`` and the first ``reason`` why they are invalid, or null."""
     f = _export_fields(lines)
     is_terms = F.col(kind_col) == "term_counts"
     label = F.when(is_terms, F.col("_tc_label")).otherwise(F.col("_key"))
@@ -98,8 +93,33 @@ def export_problems(lines: DataFrame, kind_col: str = "export") -> DataFrame:
               .when(is_terms & ~F.col("_has_comma"), F.lit("no_comma"))
               .when(label == "", F.lit("empty_label"))
               .when(is_terms & (F.col("_tc_term") == ""), F.lit("empty_term")))
-    keep = [c for c in lines.columns]
-    return f.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return f.withColumns({"_label": label, "reason": reason})
+
+
+def export_problems(lines: DataFrame, kind_col: str = "export") -> DataFrame:
+    """Invalid class-count and term-count lines with the first ``reason`` that applies.
+
+    ``lines`` has ``line`` and a column naming the layout (``class_sum`` or
+    ``term_counts``); every other column is kept.  Reasons, in order: blank,
+    no_tab, bad_count, no_comma (term counts), empty_label, empty_term (term
+    counts).  Valid lines give no row.
+    """
+    return _checked_fields(lines, kind_col).select(*lines.columns, "reason").where(F.col("reason").isNotNull())
+
+
+def model_sizes(lines: DataFrame, kind_col: str = "export") -> DataFrame:
+    """Size of a text model per class: ``label, n_rows, n_terms, n_bytes`` of its valid term-count lines.
+
+    A class that has only a class-count line gets zeros.  Bytes are those of
+    the lines as stored, with one more each for the line feed.
+    """
+    is_terms = F.col(kind_col) == "term_counts"
+    per_term = (_checked_fields(lines, kind_col).where(F.col("reason").isNull())
+                .groupBy(F.col("_label").alias("label"), F.when(is_terms, F.col("_tc_term")).alias("term"))
+                .agg(F.count_if(is_terms).alias("n"),
+                     F.sum(F.when(is_terms, F.octet_length("line") + 1).otherwise(0)).alias("bytes")))
+    return per_term.groupBy("label").agg(F.sum("n").alias("n_rows"), F.count("term").alias("n_terms"),
+                                         F.sum("bytes").alias("n_bytes"))
 
 
 def parse_predictions(lines: DataFrame) -> DataFrame:
@@ -128,26 +148,28 @@ def parse_label_pairs(lines: DataFrame) -> DataFrame:
     return lines.where(valid).select(*keep, actual.alias("actual"), predicted.alias("predicted"))
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of every file under ``path``, split at line feeds: ``source_file, block, row, line``.
+
+    ``block`` and ``row`` give the order within a file.  Large files are read by several tasks.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of every file under ``path``: ``source_file, line_no, line``.
+    """The numbered lines of every file under ``path``: ``source_file, line_no, line``.
 
-    Each file is read whole and split at line feeds, so line numbers are
-    exact; a final line feed does not start an empty line.
+    A final line feed does not start an empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content"))
-    body = F.regexp_replace("content", r"\n\z", "")
-    numbered = F.transform(F.split(body, "\n", -1),
-                           lambda x, i: F.struct((i + 1).cast("int").alias("line_no"), x.alias("line")))
-    return (files.where(F.col("content") != "")
-            .select("source_file", F.inline(numbered)))
+    return (rank_within(file_lines(spark, path), ["source_file"], ["block", "row"], "line_no")
+            .select("source_file", F.col("line_no").cast("int").alias("line_no"), "line"))
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of a written output, numbered over its files in file-name order."""
-    lines = read_lines(spark, path)
-    return with_position(lines, ["source_file", "line_no"], "line_no_all").select(
-        F.col("line_no_all").alias("line_no"), "line")
+    return with_position(file_lines(spark, path), ["source_file", "block", "row"], "line_no").select("line_no", "line")
 
 
 def _guard(value: Column, bad: Column, message: str) -> Column:
@@ -212,12 +234,12 @@ def write_label_pairs(pairs: DataFrame, path: str, order_by: str = "position") -
 def read_text_model(spark: SparkSession, class_counts_path: str, term_counts_path: str):
     """A model from its two text files (all part files of each folder).
 
-    Malformed lines are left out; ``export_problems`` over ``read_lines`` of
+    Malformed lines are left out; ``export_problems`` over ``file_lines`` of
     the same paths names them.  A missing path raises an error.
     """
     from tallybayes.operators.model import Model
-    return Model(parse_class_counts(read_lines(spark, class_counts_path)),
-                 parse_term_counts(read_lines(spark, term_counts_path)))
+    return Model(parse_class_counts(file_lines(spark, class_counts_path)),
+                 parse_term_counts(file_lines(spark, term_counts_path)))
 
 
 def save_table(df: DataFrame, path: str) -> None:
