@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -207,6 +207,32 @@ def top_terms(model: Model, k: int = 20) -> DataFrame:
         (F.element_at(unseen, F.col("label")) + F.log1p(F.col("n"))).alias("log_likelihood"))
 
 
+def term_information(docs: DataFrame, class_counts: DataFrame) -> DataFrame:
+    """Mutual information, in nats, of a document's class and whether it holds a term.
+
+    ``term, n_docs, information`` from tokenised documents with a ``label``
+    and the number of documents per class.  It is the entropy of holding the
+    term minus the entropy left within the classes, where classes without the
+    term have none, so only (class, term) pairs that occur are summed.
+    """
+    def spread(part: Column, whole: Column) -> Column:
+        """``whole`` times the entropy of a share ``part / whole``."""
+        rest = whole - part
+        return -(F.when(part > 0, part * F.log(part / whole)).otherwise(0.0)
+                 + F.when(rest > 0, rest * F.log(rest / whole)).otherwise(0.0))
+
+    sizes = class_counts.select(F.map_from_entries(F.collect_list(F.struct("label", "n_docs")))).scalar()
+    total = class_counts.select(F.sum("n_docs")).scalar()
+    held = (docs.select("label", term_rows(F.array_distinct("tokens"))).where(F.col("term") != "")
+            .groupBy("label", "term").agg(F.count(F.lit(1)).alias("n")))
+    terms = (held.withColumn("within", spread(F.col("n"), F.element_at(sizes, F.col("label"))))
+             .groupBy("term").agg(F.sum("n").alias("n_docs"), F.sum("within").alias("within")))
+    information = (spread(F.col("n_docs"), F.col("total")) - F.col("within")) / F.col("total")
+    return (terms.withColumn("total", total).withColumn("information", information)
+            .select("term", "n_docs", F.when(F.col("information") < 1e-12, 0.0).otherwise(F.col("information"))
+                    .alias("information")))
+
+
 def merge_counts(a: DataFrame, b: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add two count tables key by key; a key missing on one side counts 0."""
     return (a.select(*keys, value).unionByName(b.select(*keys, value))

@@ -160,6 +160,20 @@ def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float =
     return per_doc.select(*keys, F.array_min(ranked)["label"].alias("predicted"))
 
 
+def classify_against(docs: DataFrame, model: Model, key: str, own: str) -> DataFrame:
+    """``key, own, group..., predicted, margin``: the best class against the class named in the column ``own``.
+
+    ``margin`` is the best score minus that of the own class, null if the
+    model lacks it.
+    """
+    keys = [key, own, *model.group]
+    ranked = F.transform("classes", lambda c: _rank(_alpha_score(c, 0, 1.0), c["label"]))
+    scored = _per_document(docs, model, keys, [1.0]).select(*keys, ranked.alias("ranked"))
+    best = F.array_min("ranked")
+    margin = F.get(F.filter("ranked", lambda r: r["label"] == F.col(own)), 0)["neg"] - best["neg"]
+    return scored.select(*keys, best["label"].alias("predicted"), margin.alias("margin"))
+
+
 def _ranked(scores: DataFrame, keys: list[str]) -> DataFrame:
     # Ascending order of (-score, label): highest score first, ties to the
     # smallest label in byte order.
