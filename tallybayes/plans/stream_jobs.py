@@ -11,18 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybayes.plans.common import NEWSWIRE_ROOT, table, train_and_save
-from tallybayes.session import fresh_dir
+from tallybayes.operators.model import Model
+from tallybayes.plans.common import NEWSWIRE_ROOT, load_model, table, train_and_save
+from tallybayes.plans.resumable import run_step
+from tallybayes.session import RECOMMENDED_CONF, fresh_dir
 from tallybayes.streaming import jobs
 from tallybayes.streaming.changelog import ChangeLog
 
 
+FILES_PER_BATCH = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of ``tables_dir`` read as a file stream (its files in arrival order)."""
+    """Table ``name`` of ``tables_dir`` read as a file stream (its files in arrival order).
+
+    A backlog is taken in batches of ``FILES_PER_BATCH`` files.  A session that
+    names no state store gets RocksDB, which keeps state off the heap.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     base = tables_dir.rstrip("/")
     schema = table(spark, tables_dir, name).schema
     # A single-file table is matched by a one-name glob under its folder.
-    return (spark.readStream.schema(schema).option("basePath", base)
+    return (spark.readStream.schema(schema).option("basePath", base).option("maxFilesPerTrigger", FILES_PER_BATCH)
             .parquet(f"{base}/{name}.parque[t]"))
 
 
@@ -32,6 +44,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _saved_model(spark: SparkSession, tables_dir: str, name: str) -> Model:
+    """The corpus model that a stream started with; it is trained once, and a restarted stream reads it.
+
+    A training run that was stopped leaves no marker, and the next one starts anew.
+    """
+    done = run_step(spark, name, lambda folder: train_and_save(spark, tables_dir, folder))
+    return load_model(spark, done)
+
+
 def _dirs(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
     out = out or fresh_dir(spark, name)
     return f"{out}/result", f"{out}/checkpoint"
@@ -55,13 +76,14 @@ def stream_corpus_landing(spark: SparkSession, tables_dir: str, out: str | None
     """Clean document table of landed corpus files (non-documents quarantined)."""
     result, ck = _dirs(spark, "stream_corpus_landing", out)
     _run(jobs.corpus_landing(table_stream(spark, tables_dir, "corpus_files"), NEWSWIRE_ROOT, result, ck))
-    return ChangeLog(spark, f"{result}/documents").current(jobs.DOCUMENT_SCHEMA, ["path"])
+    landed = spark.read.schema(jobs.LANDED_SCHEMA).parquet(result)
+    return landed.where(F.col("kind") == "documents").drop("status", "kind")
 
 
 def stream_classify_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Messages classified as they arrive with the model trained from the corpus."""
     out = out or fresh_dir(spark, "stream_classify_messages")
-    model = train_and_save(spark, tables_dir, f"{out}/model")
+    model = _saved_model(spark, tables_dir, f"{out}/model")
     _run(jobs.classify_messages(table_stream(spark, tables_dir, "doc_messages"), model,
                                 f"{out}/result", f"{out}/checkpoint"))
     return ChangeLog(spark, f"{out}/result").current(jobs.PREDICTION_SCHEMA, ["partition", "offset"])
@@ -71,7 +93,7 @@ def stream_late_message_report(spark: SparkSession, tables_dir: str, out: str |
     """Messages published more than an hour after the story was filed."""
     result, ck = _dirs(spark, "stream_late_messages", out)
     _run(jobs.late_messages(table_stream(spark, tables_dir, "doc_messages"), result, ck))
-    return ChangeLog(spark, result).current(jobs.LATE_SCHEMA, ["partition", "offset"])
+    return spark.read.schema(jobs.LATE_SCHEMA).parquet(result)
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -103,7 +125,7 @@ def stream_predicted_class_windows(spark: SparkSession, tables_dir: str,
                                    out: str | None = None) -> DataFrame:
     """Hourly event-time counts of classified messages per predicted class."""
     out = out or fresh_dir(spark, "stream_class_windows")
-    model = train_and_save(spark, tables_dir, f"{out}/model")
+    model = _saved_model(spark, tables_dir, f"{out}/model")
     _run(jobs.predicted_class_windows(table_stream(spark, tables_dir, "doc_messages"), model,
                                       f"{out}/result", f"{out}/checkpoint"))
     return ChangeLog(spark, f"{out}/result").totals(
@@ -112,8 +134,10 @@ def stream_predicted_class_windows(spark: SparkSession, tables_dir: str,
 
 def stream_classify_with_live_model(spark: SparkSession, tables_dir: str,
                                     out: str | None = None) -> DataFrame:
-    """Unlabelled messages classified by a model learned from the labelled ones as they stream."""
+    """Unlabelled messages classified by the corpus model, which learns from the labelled ones as they stream."""
+    out = out or fresh_dir(spark, "stream_live_model")
     result, ck = _dirs(spark, "stream_live_model", out)
-    _run(jobs.classify_with_live_model(table_stream(spark, tables_dir, "doc_messages"), result, ck))
+    start = _saved_model(spark, tables_dir, f"{out}/model")
+    _run(jobs.classify_with_live_model(table_stream(spark, tables_dir, "doc_messages"), start, result, ck))
     return ChangeLog(spark, f"{result}/predictions").current(
         "partition int, offset bigint, doc_ref string, predicted string", ["partition", "offset"])

@@ -6,6 +6,10 @@ and a half-written attempt without a marker is never read).  The current
 table is the latest row per key over all committed batches, which makes an
 upsert an append and a delete an appended row flagged as deleted.
 
+Every few batches a log that is read while the stream runs saves a snapshot of
+its current table, so a batch reads that and the few batches after it, not the
+whole log.
+
 Writes go to new folders only; nothing is removed or overwritten.
 """
 
@@ -18,8 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+SNAPSHOT_BATCHES = 10
+
+
 class ChangeLog:
-    """Batches of rows under ``root``: ``data/batch_id=<n>/attempt=<id>`` plus markers in ``commits``."""
+    """Batches of rows under ``root``: ``data/batch_id=<n>/attempt=<id>`` plus markers in ``commits``.
+
+    Snapshots are in ``snapshots`` and have their markers in ``snapshot_commits``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -46,6 +56,37 @@ class ChangeLog:
          .write.mode("errorifexists").parquet(f"{self.root}/commits/marker={batch_id}-{attempt}"))
         return True
 
+    def _last_snapshot(self) -> tuple[int, str | None]:
+        """The last batch that a snapshot holds, and the snapshot's folder."""
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/snapshot_commits")
+        except AnalysisException:
+            return -1, None
+        last = marks.orderBy(F.desc("batch_id"), "attempt").first()
+        return last["batch_id"], f"{self.root}/snapshots/{last['attempt']}"
+
+    def _folded(self, schema: str) -> DataFrame:
+        """The rows of the last snapshot and of the batches after it."""
+        last, folder = self._last_snapshot()
+        later = self.read(schema).where(F.col("batch_id") > last)
+        if folder is None:
+            return later
+        return self.spark.read.schema(f"{schema}, batch_id long").parquet(folder).unionByName(later)
+
+    def snapshot(self, table: DataFrame, batch_id: int, every: int = SNAPSHOT_BATCHES) -> bool:
+        """Save ``table`` as what all batches up to ``batch_id`` amount to, if that many batches are due.
+
+        ``table`` is the result of ``current`` (deleted rows included) or
+        ``totals`` right after ``batch_id`` was appended.
+        """
+        if batch_id - self._last_snapshot()[0] < every:
+            return False
+        attempt = uuid.uuid4().hex
+        table.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{self.root}/snapshots/{attempt}")
+        (self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+         .write.parquet(f"{self.root}/snapshot_commits/marker={batch_id}-{attempt}"))
+        return True
+
     def read(self, schema: str) -> DataFrame:
         """All committed rows with their ``batch_id`` (one attempt per batch)."""
         empty = self.spark.createDataFrame([], f"{schema}, batch_id long")
@@ -62,7 +103,7 @@ class ChangeLog:
 
     def current(self, schema: str, keys: list[str], deleted: str | None = None) -> DataFrame:
         """The latest committed row per key; rows flagged in ``deleted`` are dropped."""
-        rows = self.read(schema)
+        rows = self._folded(schema)
         values = [c for c in rows.columns if c not in keys and c != "batch_id"]
         # The latest batch's row per key, combined map-side like any aggregate.
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -73,5 +114,5 @@ class ChangeLog:
 
     def totals(self, schema: str, keys: list[str], value: str) -> DataFrame:
         """Sum of ``value`` per key over all committed rows (for logs of count deltas)."""
-        return (self.read(schema).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+        return (self._folded(schema).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
                 .where(F.col(value) != 0))
