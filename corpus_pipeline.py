@@ -32,10 +32,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the first row of every group of documents with nearly equal fingerprints.
 
-    Rows are told apart by their place in the saved table, so a repeated row is a copy too.
+    Rows are told apart by numbers, so a repeated row is a copy too.  The numbered rows are saved, because numbers
+    made anew could differ once an executor is lost.
     """
-    row = _free_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    row, path = _free_name(docs, "row"), fresh_dir(spark, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
     first = simhash.near_copies(numbered, key=row, words=3, distance=2).where(F.col("component_id") == F.col(row))
     return numbered.join(first.select(row), row, "left_semi").select(docs.columns)
 
