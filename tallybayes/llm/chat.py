@@ -5,55 +5,90 @@ Every turn gets a hash of the conversation up to it.  A conversation whose last
 hash occurs as an inner hash of another is a prefix of that one and goes; of
 equal conversations the first stays.
 
-Only Spark's own expressions and joins are used.
+Turns stay rows of their own throughout, so one conversation may hold a large
+part of a log.  Only Spark's own expressions and joins are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.evaluation import with_position
 
-def _conversations(turns: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
-    """One row per conversation: its turns in order and the hashes of its prefixes."""
-    said = F.struct(F.col(turn).alias("turn"), F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
+#: Turns that are hashed, and rendered, as one group.
+PART_TURNS = 1024
+
+
+def _numbered(turns: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
+    """``id, role, text, digest, place, n_turns``: every turn with its place from 0 in its conversation."""
+    said = (turns.where(F.col(key).isNotNull())
+            .select(F.col(key).alias("id"), F.col(turn).alias("turn"),
+                    F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
                     F.coalesce(F.col(text), F.lit("")).alias("text"))
-    gathered = (turns.where(F.col(key).isNotNull())
-                .groupBy(F.col(key).alias("id")).agg(F.array_sort(F.collect_list(said)).alias("turns")))
-    step = lambda before, t: F.sha2(F.concat(before, F.sha2(t["role"], 256), F.sha2(t["text"], 256)), 256)
-    hashes = F.aggregate("turns", F.expr("array()").cast("array<string>"), lambda found, t: F.array_append(
-        found, step(F.coalesce(F.get(found, F.size(found) - 1), F.lit("")), t)))
-    return gathered.withColumn("hashes", hashes)
+            .withColumn("digest", F.sha2(F.concat(F.sha2("role", 256), F.sha2("text", 256)), 256)))
+    placed = with_position(said, ["id", "turn", "digest"])
+    extents = placed.groupBy("id").agg(F.min("position").alias("first"), F.count("*").alias("n_turns"))
+    return placed.join(extents, "id").select("id", "role", "text", "digest", "n_turns",
+                                             (F.col("position") - F.col("first")).alias("place"))
+
+
+def _part(place: Column) -> Column:
+    return F.floor(place / PART_TURNS)
+
+
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """``id, last, prefix``: for every turn the hash of the conversation up to it, and whether it is the last.
+
+    A prefix hash is two running sums of 64-bit hashes of the turns with their
+    places.  Sums run within parts of a conversation; each part then adds what
+    the parts before it sum up to.
+    """
+    hashed = lambda *salt: F.xxhash64("digest", "place", *map(F.lit, salt)).cast("decimal(20,0)")
+    marked = numbered.select("id", "place", _part(F.col("place")).alias("part"), hashed().alias("a"),
+                             hashed("second").alias("b"), (F.col("place") == F.col("n_turns") - 1).alias("last"))
+    so_far = Window.partitionBy("id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (marked.groupBy("id", "part").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+              .select("id", "part", F.sum("a").over(earlier).alias("a_before"), F.sum("b").over(earlier).alias("b_before"))
+              .where("part > 0"))
+    total = lambda own, others: (F.col(own) + F.coalesce(F.col(others), F.lit(0))).cast("decimal(38,0)").alias(own)
+    return (marked.withColumns({"a": F.sum("a").over(so_far), "b": F.sum("b").over(so_far)})
+            .join(before, ["id", "part"], "left")
+            .select("id", "last", F.struct(total("a", "a_before"), total("b", "b_before")).alias("prefix")))
 
 
 def maximal_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role",
                           text: str = "text") -> DataFrame:
-    """``key, turns`` of every conversation that is no prefix of a longer one.
+    """``key, place, role, text``: the turns of every conversation that is no prefix of a longer one.
 
-    ``turns`` is an array of ``turn, role, text`` in the order of turns (then
-    of roles and texts, if a number occurs twice).  Turn numbers don't matter
-    for whether conversations agree; null roles and texts count as empty.
-    Rows with a null key are left out.  Of equal conversations, the one with
-    the smallest key stays.
+    ``place`` counts a conversation's turns from 0 in the order of turn numbers
+    (null first; a number that occurs twice is ordered by a digest of role and
+    text).  The numbers don't matter for whether conversations agree; null
+    roles and texts count as empty.  Rows with a null key are left out.  Of
+    equal conversations, the one with the smallest key stays.
     """
-    found = _conversations(turns, key, turn, role, text)
-    inner = (found.select(F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - 1)).alias("last")).distinct())
-    ends = found.select("id", F.element_at("hashes", -1).alias("last"))
-    kept = ends.groupBy("last").agg(F.min("id").alias("id")).join(inner, "last", "left_anti").select("id")
-    return found.join(kept, "id").select(F.col("id").alias(key), "turns")
+    numbered = _numbered(turns, key, turn, role, text)
+    hashes = _prefix_hashes(numbered)
+    inner = hashes.where("not last").select("prefix").distinct()
+    kept = (hashes.where("last").groupBy("prefix").agg(F.min("id").alias("id"))
+            .join(inner, "prefix", "left_anti").select("id"))
+    return numbered.join(kept, "id", "left_semi").select(F.col("id").alias(key), "place", "role", "text")
 
 
 def rendered(conversations: DataFrame, key: str = "conv_id", column: str = "chat") -> DataFrame:
-    """Replaces ``turns`` by one text in ChatML: each turn between ``<|im_start|>role`` and ``<|im_end|>``.
+    """``key, part, n_turns, chat``: conversations in ChatML, each turn between ``<|im_start|>role`` and ``<|im_end|>``.
 
-    Marks inside a turn's own text are broken up by a space, so that no text can
+    A conversation is one row, with ``part`` 0; one of more than 1024 turns
+    goes on in further parts, which joined in order are the whole.  Marks
+    inside a turn's own text are broken up by a space, so that no text can
     pretend to be another turn.
     """
-    said = lambda t: F.concat(F.lit("<|im_start|>"), _unmarked(t["role"]), F.lit("\n"), _unmarked(t["text"]),
-                              F.lit("<|im_end|>\n"))
-    return conversations.select(key, F.size("turns").alias("n_turns"),
-                                F.array_join(F.transform("turns", said), "").alias(column))
+    said = F.concat(F.lit("<|im_start|>"), _unmarked("role"), F.lit("\n"), _unmarked("text"), F.lit("<|im_end|>\n"))
+    return (conversations.select(key, "place", _part(F.col("place")).alias("part"), said.alias("said"))
+            .groupBy(key, "part").agg(F.array_sort(F.collect_list(F.struct("place", "said"))).alias("turns"))
+            .select(key, "part", F.size("turns").alias("n_turns"), F.array_join("turns.said", "").alias(column)))
 
 
-def _unmarked(text):
+def _unmarked(text: str) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1|>")

@@ -16,8 +16,22 @@ def test_equals_comparing_all_pairs(spark):
     plain = {i: [(role, text or "") for role, text in turns] for i, turns in chats.items()}
     kept = {i for i, own in plain.items() if not any(
         other[:len(own)] == own and (len(other) > len(own) or j < i) for j, other in plain.items() if j != i)}
-    found = maximal_conversations(table)
-    assert {r.conv_id: [(t.role, t.text) for t in r.turns] for r in found.collect()} == {i: plain[i] for i in kept}
+    found = {}
+    for r in maximal_conversations(table).orderBy("conv_id", "place").collect():
+        found.setdefault(r.conv_id, []).append((r.role, r.text))
+    assert found == {i: plain[i] for i in kept}
+
+
+def test_long_conversations_go_on_in_parts(spark):
+    long = [("user", f"number {i}") for i in range(2500)]
+    chats = {1: long[:2000], 2: long, 3: long[:1024], 4: [*long[:2100], ("user", "other")], 5: long}
+    rows = [(i, t, *said) for i, turns in chats.items() for t, said in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rendered(maximal_conversations(table)).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.part, r.n_turns) for r in found] == [
+        (2, 0, 1024), (2, 1, 1024), (2, 2, 452), (4, 0, 1024), (4, 1, 1024), (4, 2, 53)]
+    whole = "".join(f"<|im_start|>user\n{text}<|im_end|>\n" for _, text in long)
+    assert "".join(r.chat for r in found if r.conv_id == 2) == whole
 
 
 def test_rendering_keeps_marks_apart(spark):
