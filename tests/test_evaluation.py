@@ -62,3 +62,11 @@ def test_current_review(spark):
 def test_accuracy_without_pairs_is_null(spark):
     empty = spark.createDataFrame([], "actual string, predicted string")
     assert tuple(evaluation.accuracy(empty).first()) == (0, 0, None)
+
+
+def test_only_decided_reviews_give_the_truth(spark):
+    predictions = spark.createDataFrame(
+        [("a", 1, "X"), ("b", 2, "Y"), ("c", 3, "X"), ("d", 4, None)], "path string, doc_id int, predicted string")
+    reviews = spark.createDataFrame([("a", "X"), ("b", None), ("d", "Y"), ("e", "X")], "doc_path string, actual string")
+    found = evaluation.attach_truth(predictions, reviews).orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == [(1, "X", "X"), (4, "Y", None)]

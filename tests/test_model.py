@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fixtures import METRICS, PREDICTED, SCORES, TEST, TRAIN, docs
 from tallybayes.operators import evaluation, scoring
-from tallybayes.operators.model import (Model, class_table, fit, merge_models, term_likelihoods,
-                                        tokenized, top_terms, vocabulary_size)
+from tallybayes.operators.model import (Model, class_table, explode_terms, fit, merge_models,
+                                        term_likelihoods, tokenized, top_terms, vocabulary_size)
 
 
 @pytest.fixture(scope="module")
@@ -181,3 +181,22 @@ def test_grouped_models_score_their_own_documents(spark, model, test_docs):
     preds = {(r.doc_id, r.g): r.predicted for r in scoring.classify(docs, grouped, "doc_id").collect()}
     assert {d: p for (d, g), p in preds.items() if g == 1} == PREDICTED
     assert all(p != "BRAZ" for (d, g), p in preds.items() if g == 2)
+
+
+def test_terms_keep_their_places_and_unknown_ones_are_flagged(spark, model):
+    rows = [(1, ["wool", "zzz", "", "wool"]), (2, []), (3, None), (4, ["Wool"])]
+    terms = explode_terms(spark.createDataFrame(rows, "doc_id int, tokens array<string>"), ["doc_id"])
+    found = scoring.flag_unseen(terms, model).select("doc_id", "pos", "term", "in_vocab").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 1, "wool", True), (1, 2, "zzz", False), (1, 3, "", False), (1, 4, "wool", True), (4, 1, "Wool", False)]
+
+
+def test_every_document_meets_every_class(spark, model):
+    rows = [(1, ["wool", "zzz", ""]), (2, [])]
+    table = spark.createDataFrame(rows, "doc_id int, tokens array<string>")
+    found = {(r.doc_id, r.label): (r.doc_len, r.log_prior, r.log_unseen)
+             for r in scoring.candidate_classes(table, model, "doc_id").collect()}
+    # Shares of the six documents, and one over the class's tokens and the seven known terms.
+    classes = {"AUSTR": (3 / 6, 1 / 17), "BRAZ": (1 / 6, 1 / 9), "CANA": (2 / 6, 1 / 12)}
+    assert found == {(doc, label): (length, pytest.approx(math.log(prior)), pytest.approx(math.log(unseen)))
+                     for doc, length in ((1, 3), (2, 0)) for label, (prior, unseen) in classes.items()}
