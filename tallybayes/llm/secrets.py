@@ -5,8 +5,9 @@ Beside these, every long run of code-like characters is tested: its encoding is
 inferred from its characters, and three tests (chi-squared of the character
 counts, runs about the middle of the alphabet, correlation of neighbours) must
 agree that it is random.  Ordinary long words and names also pass now and then,
-so a string is reported only if its counts are too even for written language,
-at a false discovery rate that is controlled over all texts, separately for
+so a string is reported only if written language is unlikely to make it: to use
+such letters, to stay within so narrow an alphabet, to mix digits and cases like
+that.  The false discovery rate is controlled over all texts, separately for
 short and long strings.
 
 Only Spark's own expressions run on the texts.
@@ -14,6 +15,8 @@ Only Spark's own expressions run on the texts.
 
 from __future__ import annotations
 
+from math import log10
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +36,23 @@ ENCODINGS = (
     (r"^[a-z]+$", LOWER),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
     (r"^[0-9a-z]+$", DIGITS + LOWER),
+    (r"^[0-9A-Z]+$", DIGITS + UPPER),
     (r"^[0-9A-Za-z]+$", DIGITS + UPPER + LOWER),
     (r"^[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"", UPPER + LOWER + DIGITS + "-_+/"),
 )
-# Chance that two characters of written language are equal.
-LANGUAGE_REPEATS = 0.065
+# Written language, names and paths as a chain of kinds of characters: how often a kind follows another
+# (rows: the kind before; the last row: at the start), and how often a character stands for its kind.
+CHARACTERS = (LOWER, UPPER, DIGITS, "-_+/")
+FOLLOWS = (
+    (0.80, 0.05, 0.03, 0.12),
+    (0.45, 0.45, 0.03, 0.07),
+    (0.15, 0.10, 0.50, 0.25),
+    (0.60, 0.20, 0.15, 0.05),
+    (0.60, 0.25, 0.10, 0.05),
+)
+# Of a thousand letters, from a to z, about the mean of English, French, German and Spanish.
+LETTERS = (80, 16, 32, 42, 139, 14, 16, 30, 75, 4, 8, 48, 28, 78, 62, 24, 6, 68, 70, 72, 48, 12, 10, 3, 9, 6)
 # A random string fails the battery with this probability.
 BATTERY_LEVEL = 1e-4
 # Upper ends of the length bands whose discoveries are controlled on their own.
@@ -97,8 +111,28 @@ def _let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), 0)
 
 
+def _language(token: Column) -> Column:
+    """Decimal logarithm of the chance that written language of this length is this string."""
+    within = (*[[n / sum(LETTERS) for n in LETTERS]] * 2, [0.1] * 10, [0.25] * 4)
+    logs = F.lit([log10(follows * share) for row in FOLLOWS
+                  for follows, shares in zip(row, within, strict=True) for share in shares])
+    every = "".join(CHARACTERS)
+    # Where the row of what follows a character begins.
+    rows = F.lit([kind * len(every) for kind, letters in enumerate(CHARACTERS) for _ in letters])
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(every), c) - 1)
+    return _let(places, lambda x: F.aggregate(
+        F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1),
+                   lambda a, b: F.get(logs, F.get(rows, a) + b)),
+        F.get(logs, F.get(x, 0) + len(CHARACTERS) * len(every)), lambda total, y: total + y))
+
+
 def _tested(token: Column) -> Column:
-    """``random`` (whether the battery lets the string pass) and ``p`` (how likely language is as even)."""
+    """``random`` (whether the battery lets the string pass) and ``p`` (how likely language looks as random).
+
+    Language reaches a ratio of the chance of a random string to its own of r
+    or more with a probability of 1 / r at most (Markov's inequality), also
+    when the encoding is picked from several, each of which gets its share.
+    """
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
@@ -114,22 +148,23 @@ def _tested(token: Column) -> Column:
                            lambda a, x: F.struct((a["products"] + x).alias("products"),
                                                  (a["turns"] + F.when(x < 0, 1.0).otherwise(0.0)).alias("turns")))
         return F.struct(s["n"].alias("n"), s["k"].alias("k"), (s["k"] * squares / s["n"] - s["n"]).alias("chi"),
-                        sums.alias("sums"))
+                        sums.alias("sums"), _language(s["t"]).alias("language"))
 
     def score(s: Column) -> Column:
-        """Standard normal values, if the string is random; ``language``, if it is written language."""
+        """Sizes of standard normal values, if the string is random; and ``p``."""
         n, k = s["n"], s["k"]
-        excess = (n - 1) * F.greatest(k * LANGUAGE_REPEATS - 1, F.lit(0.0))
+        spread = 2 / (9 * (k - 1))
         return F.struct(
-            ((s["chi"] - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))).alias("uneven"),
+            # The cube root of chi-squared is nearly normal.  Counters are as far off as words: too even.
+            F.abs((F.cbrt(F.greatest(s["chi"], F.lit(0.0)) / (k - 1)) - 1 + spread) / F.sqrt(spread)).alias("uneven"),
             F.abs((s["sums"]["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)).alias("runs"),
             F.abs(s["sums"]["products"] / ((k * k - 1) / 12) / F.sqrt(n - 1)).alias("serial"),
-            ((k - 1 + excess - s["chi"]) / F.sqrt(2 * (k - 1 + 2 * excess))).alias("language"))
+            F.pow(F.lit(10.0), F.least(s["language"] + n * F.log10(k) + log10(len(ENCODINGS)), F.lit(0.0))).alias("p"))
 
     def combine(z: Column) -> Column:
         """Fisher's sum of the three tests' logarithms."""
-        return F.struct((-F.log(_upper_tail(z["uneven"])) - F.log(2 * _upper_tail(z["runs"]))
-                         - F.log(2 * _upper_tail(z["serial"]))).alias("x"), _upper_tail(z["language"]).alias("p"))
+        return F.struct((-F.log(2 * _upper_tail(z["uneven"])) - F.log(2 * _upper_tail(z["runs"]))
+                         - F.log(2 * _upper_tail(z["serial"]))).alias("x"), z["p"])
 
     basics = F.struct(token.alias("t"), alphabet.alias("a"), F.length(alphabet).cast("double").alias("k"),
                       F.length(token).cast("double").alias("n"))

@@ -5,11 +5,13 @@ All credentials here are made up for the tests.
 
 import base64
 import hashlib
+import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallybayes.llm.secrets import redacted, with_secrets
+from tallybayes.llm.secrets import ENCODINGS, redacted, with_secrets
 
 from .texts import made_texts
 
@@ -55,6 +57,18 @@ def test_random_strings_are_found_and_words_left_alone(spark):
     assert not any(found[w] for w in words)
 
 
+def test_random_strings_of_every_encoding_and_length_are_found(spark):
+    rng = random.Random(3)
+    keys = [(alphabet, n, "".join(rng.choices(alphabet, k=n)))
+            for _, alphabet in ENCODINGS for n in (20, 26, 32, 40, 64) for _ in range(20)]
+    words = [("", 0, "_".join(rng.choices(["value", "Of", "the", "network", "Zeitschrift", "2019", "index", "quality"], k=k)))
+             for k in (6, 7, 8, 9, 10) for _ in range(100)]
+    docs = spark.createDataFrame([(a, n, f"see {x} here") for a, n, x in keys + words], "alphabet string, n int, text string")
+    found = Counter((r.alphabet, r.n) for r in with_secrets(docs).collect() if any(s.kind == "random" for s in r.secrets))
+    assert found["", 0] == 0
+    assert all(found[alphabet, n] >= 16 for alphabet, n, _ in keys), found
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(t,) for t in TEXTS], "text string")
     for row in with_secrets(docs).withColumn("clean", redacted(F.col("text"), F.col("secrets"))).collect():
