@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -28,7 +28,8 @@ PASSES = 5
 OWN_CLASS = 8_192
 SHARED_WORDS = 100_000
 ENDINGS = 1_024
-SEGMENT = 128
+#: Training keeps the states of about so many words at a time, however long the texts are.
+BLOCK = 262_144
 #: The end of a text counts as a word; real words aren't empty.
 END = b""
 
@@ -59,11 +60,7 @@ class Chain:
 
     def log10_probabilities(self, classes: list[np.ndarray]) -> np.ndarray:
         """Of each whole sequence, by the forward recursion; all sequences take each step together."""
-        lengths = np.array([len(c) for c in classes], np.int64)
-        order = np.argsort(-lengths, kind="stable")
-        lengths, flat = lengths[order], np.concatenate([*[classes[i] for i in order], np.zeros(0, np.int64)]).astype(np.int64)
-        first = np.cumsum(lengths) - lengths
-        active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+        order, flat, first, active = _by_length(classes)
         logs, state = np.zeros(len(classes)), np.tile(self.start, (len(classes), 1))
         for t, n in enumerate(active):
             state = (state[:n] @ self.step if t else state[:n]) * self.emit[flat[first[:n] + t]]
@@ -74,37 +71,58 @@ class Chain:
         found[order] = logs
         return found
 
-    def expected(self, segments: np.ndarray) -> Chain:
-        """Expected counts over equally long sequences (rows of ``segments``)."""
-        n, length = segments.shape
-        emitted = self.emit[segments.T]
-        forward, scale = np.empty((length, n, len(self.start))), np.empty((length, n, 1))
-        for t in range(length):
-            now = (forward[t - 1] @ self.step if t else self.start) * emitted[t]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            forward[t] = now / scale[t]
-        steps, backward = np.zeros_like(self.step), np.ones((n, len(self.start)))
-        for t in range(length - 1, 0, -1):
-            ahead = emitted[t] * backward / scale[t]
-            steps += forward[t - 1].T @ ahead
-            forward[t] *= backward
-            backward = ahead @ self.step.T
-        forward[0] *= backward
-        codes, weights = segments.T.ravel(), forward.reshape(-1, len(self.start))
-        emits = np.stack([np.bincount(codes, w, len(self.emit)) for w in weights.T], axis=1)
-        return Chain(forward[0].sum(axis=0), steps * self.step, emits)
-
-
-def _segments(classes: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """All sequences cut into pieces of ``SEGMENT``; pieces of one length together."""
-    by_length: dict[int, list[np.ndarray]] = {}
-    for sequence in classes:
-        for start in range(0, len(sequence), SEGMENT):
-            piece = sequence[start:start + SEGMENT]
-            by_length.setdefault(len(piece), []).append(piece)
-    for pieces in by_length.values():
-        for i in range(0, len(pieces), 2048):
-            yield np.stack(pieces[i:i + 2048]).astype(np.int64)
+    def expected(self, classes: Sequence[np.ndarray]) -> Chain:
+        """Expected counts over whole sequences; all sequences take each step together.
+
+        The steps are dealt with in blocks.  A first pass keeps the states before each block, then the
+        blocks follow from the last to the first, so the states of one block at most are in memory.
+        """
+        _, flat, first, active = _by_length(classes)
+        blocks = np.split(np.arange(len(active)), np.flatnonzero(np.diff(np.cumsum(active) // BLOCK)) + 1)
+
+        def forward(state: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for t in block:
+                codes = flat[first[:active[t]] + t]
+                emitted = self.emit[codes]
+                state = (state[:len(codes)] @ self.step if t else state) * emitted
+                scale = state.sum(axis=1, keepdims=True)
+                state /= scale
+                emitted /= scale
+                yield codes, emitted, state
+
+        before = [np.tile(self.start, (len(classes), 1))]
+        for block in blocks[:-1]:
+            for _, _, state in forward(before[-1], block):
+                pass
+            before.append(state)
+        emits, steps, backward = np.zeros_like(self.emit), np.zeros_like(self.step), np.ones_like(before[0])
+        start = np.zeros_like(self.start)
+        for block in reversed(blocks):
+            last = before.pop()
+            codes, emitted, states = zip(*forward(last, block), strict=True) if len(block) else ((), (), ())
+            for i in range(len(block) - 1, -1, -1):
+                n = len(codes[i])
+                ahead = emitted[i] * backward[:n]
+                states[i][...] *= backward[:n]
+                if block[i]:
+                    steps += (states[i - 1] if i else last)[:n].T @ ahead
+                    backward[:n] = ahead @ self.step.T
+                else:
+                    start = states[i].sum(axis=0)
+            if len(block):
+                every = np.concatenate(codes)
+                emits += np.stack([np.bincount(every, w, len(emits)) for w in np.concatenate(states).T], axis=1)
+        return Chain(start, steps * self.step, emits)
+
+
+def _by_length(classes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The order of sequences from long to short, all their items in that order, where each begins, and how many
+    sequences reach each step."""
+    lengths = np.array([len(c) for c in classes], np.int64)
+    order = np.argsort(-lengths, kind="stable")
+    lengths, flat = lengths[order], np.concatenate([*[classes[i] for i in order], np.zeros(0, np.int64)]).astype(np.int64)
+    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+    return order, flat, np.cumsum(lengths) - lengths, active
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -133,9 +151,8 @@ def _train(coded: DataFrame, chain: Chain, passes: int) -> Chain:
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((size + states + 1, states))
             for batch in batches:
-                for segments in _segments([np.frombuffer(c.as_buffer(), "<u2") for c in batch.column(0)]):
-                    own = shared.value.expected(segments)
-                    total += np.concatenate([own.emit, own.step, own.start[None]])
+                own = shared.value.expected([np.frombuffer(c.as_buffer(), "<u2") for c in batch.column(0)])
+                total += np.concatenate([own.emit, own.step, own.start[None]])
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *map(pa.array, total[rows].T)],
                                              ["row", *(f"s{i}" for i in range(states))])

@@ -44,6 +44,43 @@ def test_expected_counts_follow_the_paths():
     assert np.allclose(found.emit, emit / total) and np.allclose(found.step, step / total)
 
 
+def _whole(chain, sequence):
+    """Expected first states, steps and emissions of a short enough sequence, without scaling."""
+    forward, backward = [chain.start * chain.emit[sequence[0]]], [np.ones(len(chain.start))]
+    for c in sequence[1:]:
+        forward.append(forward[-1] @ chain.step * chain.emit[c])
+    for c in sequence[:0:-1]:
+        backward.insert(0, chain.step @ (chain.emit[c] * backward[0]))
+    total, emit = forward[-1].sum(), np.zeros_like(chain.emit)
+    for c, f, b in zip(sequence, forward, backward, strict=True):
+        emit[c] += f * b / total
+    step = sum(np.outer(f, chain.emit[c] * b) for f, c, b in zip(forward, sequence[1:], backward[1:], strict=False))
+    return forward[0] * backward[0] / total, step * chain.step / total, emit
+
+
+def _long_sequences():
+    rng = np.random.default_rng(4)
+    return [rng.integers(0, 4, n) for n in (300, 1, 129, 40, 300, 2)]
+
+
+@pytest.mark.parametrize("block", [1, 7, 200, 10_000])
+def test_expected_counts_in_blocks(monkeypatch, block):
+    monkeypatch.setattr(markov, "BLOCK", block, raising=False)
+    chain, sequences = Chain.untrained(np.arange(1, 5), 3), _long_sequences()
+    start, step, emit = (sum(x) for x in zip(*(_whole(chain, s) for s in sequences), strict=True))
+    found = chain.expected(sequences)
+    assert np.allclose(found.start, start) and np.allclose(found.step, step) and np.allclose(found.emit, emit)
+
+
+def test_training_takes_texts_whole(spark):
+    chain, sequences = Chain.untrained(np.arange(1, 5), 3), _long_sequences()
+    start, step, _ = (sum(x) for x in zip(*(_whole(chain, s) for s in sequences), strict=True))
+    coded = spark.createDataFrame([(bytearray(s.astype("<u2").tobytes()),) for s in sequences], "classes binary")
+    found = markov._train(coded, chain, 1)
+    assert np.allclose(found.start, (start + 0.1) / (start + 0.1).sum())
+    assert np.allclose(found.step, (step + 0.1) / (step + 0.1).sum(axis=1, keepdims=True))
+
+
 def _one(chain, sequence, path):
     return math.log10(chain.start[path[0]]) + sum(
         math.log10(chain.emit[sequence[t], s] * (chain.step[path[t - 1], s] if t else 1)) for t, s in enumerate(path))
