@@ -249,8 +249,8 @@ def retrain_on_new_files(spark: SparkSession, tables_dir: str,
     """Counts trained up to ``cutoff``, then updated with the files that landed after it.
 
     The first run saves the term and class counts and the set of counted
-    paths; the update adds only paths not yet counted and records the new
-    cutoff.  The result equals training from scratch on all files.
+    paths; the update adds only paths not yet counted.  The result equals
+    training from scratch on all files.
     """
     out = out or fresh_dir(spark, "retrain")
     docs = documents(spark, tables_dir, ("train",), ("landed_at",))
@@ -258,28 +258,25 @@ def retrain_on_new_files(spark: SparkSession, tables_dir: str,
     first = docs.where(F.col("landed_at") <= cut)
     save_model(model_op.fit_tokens(first), f"{out}/v1")
     save_table(first.select("path"), f"{out}/v1/counted_paths")
-    spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.parquet(f"{out}/v1/cutoff")
-    return update_counts(spark, docs, f"{out}/v1", f"{out}/v2").term_counts
+    return update_counts(spark, listing(spark, tables_dir), f"{out}/v1", f"{out}/v2").term_counts
 
 
-def update_counts(spark: SparkSession, docs: DataFrame, saved: str, target: str) -> Model:
-    """Upsert the documents of ``docs`` not yet counted in the model at ``saved`` into ``target``.
+def update_counts(spark: SparkSession, listed: DataFrame, saved: str, target: str) -> Model:
+    """Upsert the training files of ``listed`` not yet counted in the model at ``saved`` into ``target``.
 
-    ``docs`` has ``path, label, tokens, landed_at``.  The new cutoff is the
-    latest ``landed_at`` counted.  Files that landed before the saved cutoff
-    are counted already, so the scan leaves them out.
+    ``listed`` is a listing table.  Only its paths tell which files are new,
+    so one that is listed late counts whatever its time of landing.  Texts of
+    files counted before are neither shuffled nor tokenised.
     """
     counted = spark.read.parquet(f"{saved}/counted_paths")
-    cutoff = spark.read.parquet(f"{saved}/cutoff").first()["cutoff"]
-    new = docs.where(F.col("landed_at") >= F.lit(cutoff)).join(counted, "path", "left_anti")
-    save_table(new.select("path", "label", "tokens", "landed_at"), f"{target}/new_docs")
-    new = spark.read.parquet(f"{target}/new_docs")
-    merged = model_op.merge_models(load_model(spark, saved), model_op.fit_tokens(new))
-    save_model(merged, target)
-    save_table(counted.unionByName(new.select("path")), f"{target}/counted_paths")
-    (spark.read.parquet(f"{saved}/cutoff")
-     .unionByName(new.select(F.col("landed_at").alias("cutoff")))
-     .agg(F.max("cutoff").alias("cutoff")).write.parquet(f"{target}/cutoff"))
+    paths = corpus_src.list_corpus(listed, NEWSWIRE_ROOT, ("train",)).select("path")
+    save_table(paths.join(counted, "path", "left_anti"), f"{target}/new_paths")
+    new = spark.read.parquet(f"{target}/new_paths")
+    docs = corpus_src.read_corpus(listed.join(new, "path", "left_semi"), NEWSWIRE_ROOT, ("train",))
+    save_table(model_op.tokenized(docs, "lines").select("path", "label", "tokens"), f"{target}/new_docs")
+    fitted = model_op.fit_tokens(spark.read.parquet(f"{target}/new_docs"))
+    save_model(model_op.merge_models(load_model(spark, saved), fitted), target)
+    save_table(counted.unionByName(new), f"{target}/counted_paths")
     return load_model(spark, target)
 
 

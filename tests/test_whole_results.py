@@ -129,3 +129,16 @@ def test_training_scan_skips_the_other_set(spark, scratch):
     _corpus(spark, scratch, [("train/A/1", "x\n")])
     plan = training_documents(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(path,/corpora/newswire/train/)" in plan
+
+
+def test_update_counts_files_listed_late(spark, scratch):
+    day = lambda n: dt.datetime(2024, 9, n, tzinfo=dt.timezone.utc)
+    file = lambda name, text, landed: (f"/corpora/newswire/train/UK/{name}", text, landed)
+    early = [file("a", "one", day(1)), file("b", "two", day(9))]
+    late = [file("c", "three", day(5)), file("d", "four", None), file("e", "five", day(20))]
+    schema = "path string, text string, landed_at timestamp"
+    spark.createDataFrame(early, schema).write.parquet(f"{scratch}/corpus_files.parquet")
+    analysis_jobs.retrain_on_new_files(spark, scratch, day(3), f"{scratch}/out")
+    model = analysis_jobs.update_counts(spark, spark.createDataFrame(early + late, schema),
+                                        f"{scratch}/out/v2", f"{scratch}/out/v3")
+    assert {r.term: r.n for r in model.term_counts.collect()} == dict.fromkeys(["one", "two", "three", "four", "five"], 1)
