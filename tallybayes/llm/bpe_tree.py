@@ -21,22 +21,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .vocabulary import SPLITTER, ChunkTable, Vocabulary
+from .vocabulary import SPLITTER, ChunkTable, Memory, Vocabulary
 
 Tokens = tuple[int, ...]
 
 
 class TreeEncoder:
-    """Encodes pieces of text, each match of the split pattern separately."""
+    """Encodes pieces of text, each match of the split pattern separately.
+
+    What it has found out about short pieces and pairs of tokens is kept in ``memory``.
+    """
 
-    REMEMBERED = 500_000
     SHORT = 12
+    PIECE_BYTES, PAIR_BYTES = 260, 230
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, memory: Memory | None = None):
         self.ranks = vocabulary.ranks
         self.bytes_of = {i: token for token, i in self.ranks.items()}
-        self.known: dict[bytes, Tokens] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.memory = memory or Memory()
+        self.known: dict[bytes, Tokens] = self.memory.table()
+        self.pairs: dict[tuple[int, int], bool] = self.memory.table()
         self.made_of: dict[int, Tokens] = {}
 
     def merge(self, piece: bytes, below: float = math.inf) -> Tokens:
@@ -97,8 +101,7 @@ class TreeEncoder:
                 left_ends, left = left, self.halves(left)[1]
             else:
                 right_ends, right = right, self.halves(right)[0]
-        if len(self.pairs) >= self.REMEMBERED:
-            self.pairs.clear()
+        self.memory.take(self.PAIR_BYTES)
         self.pairs[seam] = found
         return found
 
@@ -120,8 +123,7 @@ class TreeEncoder:
 
     def remember(self, piece: bytes, tokens: Tokens) -> Tokens:
         if len(piece) <= self.SHORT:
-            if len(self.known) >= self.REMEMBERED:
-                self.known.clear()
+            self.memory.take(self.PIECE_BYTES)
             self.known[piece] = tokens
         return tokens
 
@@ -146,7 +148,20 @@ class TreeEncoder:
 
 @lru_cache(maxsize=1)
 def _chunks(vocabulary: Vocabulary) -> ChunkTable:
-    return ChunkTable(TreeEncoder(vocabulary).encode)
+    memory = Memory()
+    return ChunkTable(TreeEncoder(vocabulary, memory).encode, memory)
+
+
+def _encoded(texts: pa.Array, chunks: ChunkTable) -> tuple[pa.ListArray, list[bytes]]:
+    """The token ids of each text, as lists and as the bytes of 32-bit integers."""
+    encoded = [b"".join(chunks.of(t.as_py())) for t in texts]
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), encoded
+
+
+def _decoded(ids: np.ndarray, token_bytes: list[bytes]) -> bytes:
+    return b"".join(map(token_bytes.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -172,14 +187,31 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunks = _chunks(shared.value)
         for batch in texts:
-            encoded = [b"".join(chunks.of(t.as_py())) for t in batch]
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+            yield _encoded(batch, chunks)[0]
 
     return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
+                    tokens: str = "tokens") -> DataFrame:
+    """Adds ``tokens``: the token ``ids`` of each whole text and the bytes they are ``decoded`` to.
+
+    Both come from one Python worker per task, which holds the vocabulary
+    once.  Null and empty texts, and clashing names, are as in ``with_token_ids``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunks, token_bytes = _chunks(shared.value), _token_bytes(shared.value)
+        for batch in texts:
+            ids, encoded = _encoded(batch, chunks)
+            decoded = pa.array([_decoded(np.frombuffer(x, np.int32), token_bytes) for x in encoded], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return docs.withColumn(tokens, both(F.coalesce(F.col(text), F.lit(""))))
+
+
 def with_decoded(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
                  decoded: str = "decoded") -> DataFrame:
     """Adds the bytes (``binary``) that token ids stand for.
@@ -193,8 +225,7 @@ def with_decoded(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_id
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_bytes = _token_bytes(shared.value)
         for batch in lists:
-            yield pa.array([None if x.values is None else
-                            b"".join(map(token_bytes.__getitem__, x.values.to_numpy().tolist()))
+            yield pa.array([None if x.values is None else _decoded(x.values.to_numpy(), token_bytes)
                             for x in batch], pa.binary())
 
     return tokens.withColumn(decoded, decode(F.col(ids)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import bpe_tree, chat, markov, packing, quality, secrets, simhash, token_counts, topk, warc
+from . import bpe_tree, chat, licenses, markov, packing, quality, search, secrets, simhash, token_counts, topk, warc, whitening
 from .vocabulary import read_vocabulary
 
 
@@ -29,12 +29,11 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes and decodes every document; per document the number of tokens and digests of both results."""
     vocabulary = read_vocabulary(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    tokens = bpe_tree.with_token_ids(documents(spark, tables).select("doc_id", "text"), vocabulary)
-    decoded = bpe_tree.with_decoded(tokens.select("doc_id", "token_ids"), vocabulary)
-    return decoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = bpe_tree.with_round_trip(documents(spark, tables).select("doc_id", "text"), vocabulary)
+    return found.select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 def token_limits(spark: SparkSession, tables: str, limit: int = 1024) -> DataFrame:
@@ -105,3 +104,26 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Scores every document with a model trained on about six sevenths of them, chosen by their ids."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return markov.score(documents(spark, tables), held_out)
+
+
+def ranked_documents(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The ``k`` documents that match the words of each benchmark item best."""
+    return search.search(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), k)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, count: int = 4) -> DataFrame:
+    """Every embedding along the ``count`` directions in which embeddings differ most, at unit variance."""
+    return whitening.whitened(spark.read.parquet(f"{tables}/embeddings.parquet"), count)
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where short phrases name one."""
+    found = licenses.with_licenses(documents(spark, tables))
+    short = sum(len(texts) for texts in licenses.PHRASES.values())
+    phrases = F.filter("spans", lambda s: s["template"] < short)
+    starts = F.transform(phrases, lambda s: s["first"].cast("long"))
+    labels = lambda spans: F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"))

@@ -77,8 +77,28 @@ def ordinary_parts(vocabulary: Vocabulary, text: str) -> tuple[list[str], list[i
     return parts[::2], [vocabulary.special[s] for s in parts[1::2]]
 
 
+class Memory:
+    """Room in bytes that several tables of results share; all are emptied when it is used up."""
+
+    def __init__(self, limit: int = 64 << 20):
+        self.limit = self.left = limit
+        self.tables: list[dict] = []
+
+    def table(self, table: dict | None = None) -> dict:
+        self.tables.append({} if table is None else table)
+        return self.tables[-1]
+
+    def take(self, size: int) -> None:
+        """Counts an entry of about ``size`` bytes that is going to be kept."""
+        self.left -= size
+        if self.left < 0:
+            for table in self.tables:
+                table.clear()
+            self.left = self.limit - size
+
+
 class ChunkTable(dict):
-    """Values of text chunks, computed once each and kept while there is room.
+    """Values of text chunks, computed once each and kept while there is room in ``memory``.
 
     A chunk starts at a space that a character other than white space follows.
     The split pattern always starts a match there and none reaches across, so
@@ -86,19 +106,20 @@ class ChunkTable(dict):
     empty or starts with white space starts no chunk, and its value is None.
     """
 
-    LIMIT = 500_000
     LONGEST = 64
+    ENTRY_BYTES = 260
 
-    def __init__(self, value):
+    def __init__(self, value, memory: Memory | None = None):
         super().__init__()
         self.value = value
+        self.memory = memory or Memory(128 << 20)
+        self.memory.table(self)
 
     def __missing__(self, key: str):
         starts = key and not key[0].isspace() or CHUNK_START.match(" " + key)
         found = self.value(" " + key) if starts else None
         if len(key) <= self.LONGEST:
-            if len(self) >= self.LIMIT:
-                self.clear()
+            self.memory.take(self.ENTRY_BYTES)
             self[key] = found
         return found
 
