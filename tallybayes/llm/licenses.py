@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .license_texts import NAMES, NOTICES, PHRASES
 
 RUN = 3
+BROADCAST_RUNS = 100_000
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPANS = "array<struct<label:string,template:int,first:int,last:int,score:double>>"
 
@@ -54,7 +55,7 @@ def _runs(*leading: Column | str) -> list[Column | str]:
 
 
 def _template_runs(docs: DataFrame, templates: list[Template]) -> DataFrame:
-    """One row per run of three words in a template."""
+    """One row per run of three words in a template; it goes to every task if it is small."""
     rows = []
     for number, template in enumerate(templates):
         text = re.sub("[A-Z]", lambda m: m[0].lower(), template.text)
@@ -63,9 +64,10 @@ def _template_runs(docs: DataFrame, templates: list[Template]) -> DataFrame:
             raise ValueError(f"a template needs {RUN} words: {template.text!r}")
         rows += [(number, template.label, len(own), template.least, j, *own[j:j + RUN]) for j in range(len(own) - RUN + 1)]
     names = [f"own{i}" for i in range(RUN)]
-    return docs.sparkSession.createDataFrame(
+    found = docs.sparkSession.createDataFrame(
         rows, "template int, label string, size int, least double, j int, " + ", ".join(f"{x} string" for x in names)
     ).withColumn("own_run", F.xxhash64(*names))
+    return F.broadcast(found) if len(rows) <= BROADCAST_RUNS else found
 
 
 def license_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -185,7 +185,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, key: str = "doc_id"
     schema = T.StructType([T.StructField("query", T.IntegerType()), T.StructField("query_key", key_type)])
     found = [
         _search_block(docs, block, k, key, text)
-        .join(spark.createDataFrame([(i, name) for i, (name, _) in enumerate(block)], schema), "query")
+        .join(F.broadcast(spark.createDataFrame([(i, name) for i, (name, _) in enumerate(block)], schema)), "query")
         .select(F.col("query_key").alias(query_key), "rank", F.col("key").alias(key), "score")
         for block in _query_blocks(queries, query_key, text)]
     nothing = spark.createDataFrame([], T.StructType([
