@@ -70,7 +70,7 @@ def _count_terms(docs: DataFrame, key: str, text: str, numbers: dict[bytes, int]
 
     counted = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"),
                                                         count(F.col(text).cast("binary")).alias("found"))
-    return counted.select("key", "found.*").where("length > 0")
+    return counted.select("key", "found.*")
 
 
 class Postings:
@@ -125,7 +125,7 @@ def _search_block(docs: DataFrame, queries: list[tuple], k: int, key: str, text:
     numbers = {term: i for i, term in enumerate(sorted(set().union(*(words for _, words in queries))))}
     path = fresh_dir(spark, "term-counts")
     _count_terms(docs, key, text, numbers).write.parquet(path)
-    counted = spark.read.parquet(path)
+    counted = spark.read.parquet(path).where("length > 0")
     n_docs, n_words = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     holders = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     weight = {i: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for i, n in holders.items()}
