@@ -24,6 +24,7 @@ from tallybayes.plans.common import (NEWSWIRE_ROOT, listing, load_model, save_mo
 from tallybayes.session import fresh_dir
 from tallybayes.sources import corpus as corpus_src
 from tallybayes.sources import layouts
+from tallybayes.sources.directory import read_corpus_directory
 
 # Default position ranges of the older evaluation: (class, first, last), last
 # None meaning no upper bound.
@@ -243,7 +244,7 @@ def classify_corpus_directory(spark: SparkSession, root: str, out: str | None =
     predictions are saved in ``out``; an existing output is an error.
     """
     out = out or fresh_dir(spark, "corpus_directory")
-    files = tokenized(corpus_src.read_corpus_directory(spark, root), "lines")
+    files = tokenized(read_corpus_directory(spark, root), "lines")
     layouts.save_table(files.select("set", "label", "doc_id", "tokens"), f"{out}/documents")
     docs = spark.read.parquet(f"{out}/documents")
     save_model(fit_tokens(docs.where(F.col("set") == "train")), f"{out}/model")

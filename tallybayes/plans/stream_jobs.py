@@ -16,7 +16,7 @@ from tallybayes.plans.common import NEWSWIRE_ROOT, load_model, table, train_and_
 from tallybayes.plans.resumable import run_step
 from tallybayes.session import RECOMMENDED_CONF, fresh_dir
 from tallybayes.streaming import jobs
-from tallybayes.streaming.changelog import ChangeLog
+from tallybayes.streaming.batches import added_up, latest_rows, saved_rows
 
 
 FILES_PER_BATCH = 1000
@@ -62,14 +62,14 @@ def stream_class_counts(spark: SparkSession, tables_dir: str, out: str | None =
     """Per-class training document counts, maintained as corpus files land."""
     result, ck = _dirs(spark, "stream_class_counts", out)
     _run(jobs.class_counts(table_stream(spark, tables_dir, "corpus_files"), NEWSWIRE_ROOT, result, ck))
-    return ChangeLog(spark, result).current(jobs.CLASS_COUNTS_SCHEMA, ["label"])
+    return latest_rows(saved_rows(spark, result, jobs.CLASS_COUNTS_SCHEMA), "label")
 
 
 def stream_term_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-class term counts, maintained as training files land."""
     result, ck = _dirs(spark, "stream_term_counts", out)
     _run(jobs.term_counts(table_stream(spark, tables_dir, "corpus_files"), NEWSWIRE_ROOT, result, ck))
-    return ChangeLog(spark, result).current(jobs.TERM_COUNTS_SCHEMA, ["label", "term"])
+    return latest_rows(saved_rows(spark, result, jobs.TERM_COUNTS_SCHEMA), "label", "term")
 
 
 def stream_corpus_landing(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_classify_messages(spark: SparkSession, tables_dir: str, out: str | No
     model = _saved_model(spark, tables_dir, f"{out}/model")
     _run(jobs.classify_messages(table_stream(spark, tables_dir, "doc_messages"), model,
                                 f"{out}/result", f"{out}/checkpoint"))
-    return ChangeLog(spark, f"{out}/result").current(jobs.PREDICTION_SCHEMA, ["partition", "offset"])
+    return latest_rows(saved_rows(spark, f"{out}/result", jobs.PREDICTION_SCHEMA), "partition", "offset")
 
 
 def stream_late_message_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -100,8 +100,7 @@ def stream_dedupe_messages(spark: SparkSession, tables_dir: str, out: str | None
     """One row per group of message copies, the first-published copy kept."""
     result, ck = _dirs(spark, "stream_dedupe_messages", out)
     _run(jobs.dedupe_messages(table_stream(spark, tables_dir, "doc_messages"), result, ck))
-    cur = ChangeLog(spark, result).current(
-        jobs.DEDUPED_SCHEMA, ["doc_ref", "event_time", "label", "body_digest"])
+    cur = latest_rows(saved_rows(spark, result, jobs.DEDUPED_SCHEMA), "doc_ref", "event_time", "label", "body_digest")
     return cur.select("doc_ref", "event_time", "label", "body", "partition", "offset", "n_copies")
 
 
@@ -109,16 +108,15 @@ def stream_latest_revision(spark: SparkSession, tables_dir: str, out: str | None
     """Latest version of every document reference, revisions applied and tombstones deleted."""
     result, ck = _dirs(spark, "stream_latest_revision", out)
     _run(jobs.latest_revision(table_stream(spark, tables_dir, "doc_messages"), result, ck))
-    cur = ChangeLog(spark, result).current(jobs.LATEST_SCHEMA, ["doc_ref"], deleted="deleted")
-    return cur.select("doc_ref", "label", "body", "event_time", "partition", "offset")
+    cur = latest_rows(saved_rows(spark, result, jobs.LATEST_SCHEMA), "doc_ref")
+    return cur.where(~F.col("deleted")).select("doc_ref", "label", "body", "event_time", "partition", "offset")
 
 
 def stream_message_term_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Term counts over the current labelled messages, revisions and deletions applied."""
     result, ck = _dirs(spark, "stream_message_term_counts", out)
     _run(jobs.message_term_counts(table_stream(spark, tables_dir, "doc_messages"), result, ck))
-    return ChangeLog(spark, f"{result}/term_deltas").totals(
-        jobs.TERM_COUNTS_SCHEMA, ["label", "term"], "n").where(F.col("n") > 0)
+    return jobs.split_counts(added_up(saved_rows(spark, result, jobs.TERM_COUNTS_SCHEMA), "n", "label", "term")).term_counts
 
 
 def stream_predicted_class_windows(spark: SparkSession, tables_dir: str,
@@ -128,8 +126,7 @@ def stream_predicted_class_windows(spark: SparkSession, tables_dir: str,
     model = _saved_model(spark, tables_dir, f"{out}/model")
     _run(jobs.predicted_class_windows(table_stream(spark, tables_dir, "doc_messages"), model,
                                       f"{out}/result", f"{out}/checkpoint"))
-    return ChangeLog(spark, f"{out}/result").totals(
-        jobs.WINDOW_SCHEMA, ["window_start", "predicted"], "n")
+    return added_up(saved_rows(spark, f"{out}/result", jobs.WINDOW_SCHEMA), "n", "window_start", "predicted")
 
 
 def stream_classify_with_live_model(spark: SparkSession, tables_dir: str,
@@ -139,5 +136,4 @@ def stream_classify_with_live_model(spark: SparkSession, tables_dir: str,
     result, ck = _dirs(spark, "stream_live_model", out)
     start = _saved_model(spark, tables_dir, f"{out}/model")
     _run(jobs.classify_with_live_model(table_stream(spark, tables_dir, "doc_messages"), start, result, ck))
-    return ChangeLog(spark, f"{result}/predictions").current(
-        "partition int, offset bigint, doc_ref string, predicted string", ["partition", "offset"])
+    return latest_rows(saved_rows(spark, f"{result}/predictions", jobs.ASKED_SCHEMA), "partition", "offset")

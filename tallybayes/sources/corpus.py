@@ -7,8 +7,8 @@ has one row per file entry seen (``path``, ``text`` and file metadata); the
 same path may be listed more than once, always with identical content.
 
 Everything that only needs paths works on the ``path`` column alone, so Spark
-prunes ``text`` from the scan; ``text`` is carried through at most one
-shuffle, the de-duplication by path.
+prunes ``text`` from the scan.  Only the texts of paths that may be listed more
+than once are shuffled, to drop their copies.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SETS = ("train", "test")
@@ -26,6 +26,10 @@ OUTSIDE, UNLABELLED, NESTED, HIDDEN, UNREADABLE, EMPTY, OK = (
     "outside", "unlabelled", "nested", "hidden", "unreadable", "empty", "ok")
 DOCUMENT_STATUSES = (OK, EMPTY, UNREADABLE)
 
+REPEAT_WORDS = 1 << 16  # 64 bits each
+# A file of less is often one row group, which one task reads.
+MIN_BYTES_PER_CORE = 32 << 20
+
 
 def _prefix(root: str) -> str:
     return root.rstrip("/") + "/"
@@ -110,7 +114,30 @@ def validate_corpus(listing: DataFrame, root: str) -> DataFrame:
     return per_path.select("path", "n_listed", status.alias("status"))
 
 
-def _document_columns(root: str) -> list[Column]:
+def fills_cores(table: DataFrame) -> bool:
+    """Whether a table's files are large enough for every core to read a part of them."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size >= MIN_BYTES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+
+
+def maybe_repeated(paths: DataFrame) -> Column:
+    """True where ``path`` occurs more than once in ``paths``, and for few other paths.
+
+    Repeated paths set bits in a map of a fixed size, which is one value of the
+    query.  A path that shares its bit with a repeated one counts as repeated
+    too; with many more repeated paths than bits, all do.
+    """
+    place = F.pmod(F.xxhash64("path"), F.lit(64 * REPEAT_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = (paths.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select(F.floor(place / 64).alias("id"), bit.alias("bits")).groupBy("id").agg(F.bit_or("bits").alias("bits")))
+    every = paths.sparkSession.range(REPEAT_WORDS).join(words, "id", "left")
+    table = every.select(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))["bits"])
+    return F.getbit(F.get(table.scalar(), F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
+
+
+def document_columns(root: str) -> list[Column]:
+    """``path, set, label, file_name, doc_id`` from a path below ``root``."""
     parts = path_parts(root)
     return [F.col("path"), parts["set"].alias("set"), parts["label"].alias("label"),
             parts["file_name"].alias("file_name"), parts["doc_id"].alias("doc_id")]
@@ -124,7 +151,7 @@ def list_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS) ->
     docs = (listing.select("path")
             .where(in_sets(root, sets) & is_document(root))
             .distinct())
-    return docs.select(*_document_columns(root))
+    return docs.select(*document_columns(root))
 
 
 def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
@@ -134,15 +161,20 @@ def read_corpus(listing: DataFrame, root: str, sets: tuple[str, ...] = SETS,
     Without ``text``, that column is neither read nor returned.
 
     Text is kept exactly as stored; unreadable files keep a null text.  Copies
-    of a path are identical rows, so a hash ``distinct`` removes them: copies
-    meet map-side before the shuffle (a path listed very many times does not
-    load one task), and no text is sorted.
+    of a path are identical rows.  Texts listed once pass without a shuffle;
+    a hash ``distinct`` drops the copies of the others, and copies meet
+    map-side first, so a path listed very many times does not load one task.
+    A table too small to be read by all cores at once is shuffled as a whole,
+    which spreads it over them.
     """
     kept = [*(["text"] if text else []), *extra]
-    docs = (listing.select("path", *kept)
-            .where(in_sets(root, sets) & is_document(root))
-            .distinct())
-    return docs.select(*_document_columns(root), *kept)
+    docs = listing.select("path", *kept).where(in_sets(root, sets) & is_document(root))
+    if text and fills_cores(listing):
+        repeated = maybe_repeated(listing.select("path").where(in_sets(root, sets) & is_document(root)))
+        docs = docs.where(~repeated).union(docs.where(repeated).distinct())
+    else:
+        docs = docs.distinct()
+    return docs.select(*document_columns(root), *kept)
 
 
 def dedupe_listing(listing: DataFrame) -> DataFrame:
@@ -163,36 +195,3 @@ def path_collisions(documents: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_paths"),
                  F.array_sort(F.collect_set("label")).alias("labels"))
             .where(F.col("n_paths") >= 2))
-
-
-def read_corpus_directory(spark: SparkSession, root: str) -> DataFrame:
-    """Read a class-folder corpus from files: ``path, set, label, file_name, doc_id, text``.
-
-    ``root`` holds ``train`` and/or ``test`` folders, each holding one folder
-    per class.  Files are read whole and decoded as UTF-8.  Spark's file
-    scans skip zero-byte files, so the listing comes from the file index
-    (``inputFiles``), which keeps them, and contents are joined on by path.
-    Names starting with '.' or '_' are skipped by Spark's file index, as
-    hidden files should be.
-    """
-    pattern = _prefix(root) + "*/*/*"
-    raw = spark.read.format("binaryFile").load(pattern).select("path")
-    listed = [(f,) for f in raw.inputFiles()]
-    files = spark.createDataFrame(listed, "uri string")
-    contents = (spark.read.text(pattern, wholetext=True)
-                .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text")))
-    # Both sides give URIs; decode them to plain paths (a literal '+' must stay '+').
-    def to_path(c: Column) -> Column:
-        plain = F.regexp_replace(c, r"^file:(//)?", "")
-        return F.url_decode(F.regexp_replace(plain, r"\+", "%2B"))
-    listing = (files.select(to_path(F.col("uri")).alias("path"))
-               .join(contents.select(to_path(F.col("uri")).alias("path"), "text"), "path", "left")
-               .select("path", F.coalesce("text", F.lit("")).alias("text")))
-    return read_corpus(listing, _plain_root(root))
-
-
-def _plain_root(root: str) -> str:
-    for scheme in ("file://", "file:"):
-        if root.startswith(scheme):
-            return root[len(scheme):]
-    return root

@@ -13,7 +13,7 @@ from tallybayes.operators.model import Model, fit, tokenized
 from tallybayes.plans import analysis_jobs, classify_jobs, model_jobs
 from tallybayes.plans.resumable import StoppedRun, resumable_classification
 from tallybayes.streaming import jobs
-from tallybayes.streaming.changelog import ChangeLog
+from tallybayes.streaming.batches import added_up, saved_rows
 
 ROOT = "/corpora/newswire"
 NOON = dt.datetime(2024, 5, 1, 12)
@@ -118,7 +118,7 @@ def test_message_published_much_later_is_counted(spark, scratch):
         spark.createDataFrame([row, row], schema).coalesce(1).write.parquet(f"{incoming}/b{i}")
         messages = spark.readStream.schema(schema).parquet(f"{incoming}/*")
         jobs.predicted_class_windows(messages, model, out, checkpoint).awaitTermination()
-    log = ChangeLog(spark, out).totals(jobs.WINDOW_SCHEMA, ["window_start", "predicted"], "n")
+    log = added_up(saved_rows(spark, out, jobs.WINDOW_SCHEMA), "n", "window_start", "predicted")
     assert {(r.window_start, r.predicted): r.n for r in log.collect()} == {
         (NOON + dt.timedelta(days=200), "CANA"): 1, (NOON, "CANA"): 2}
 
