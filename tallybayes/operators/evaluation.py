@@ -14,6 +14,11 @@ pairing every class with every row.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -101,6 +106,30 @@ def single_class_metrics(pairs: DataFrame, label: str) -> DataFrame:
                          precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
+def f1_intervals(metrics: DataFrame, resamples: int = 20_000, seed: int = 0) -> DataFrame:
+    """``label, f1, f1_low, f1_high``: the middle 95% of each label's F1 when its pairs are drawn anew.
+
+    A resample takes as many pairs as there are, with replacement.  F1 depends
+    only on how many of them are hits, misses of either kind and others, so
+    these three are drawn for each row of ``class_metrics`` and no pair is read.
+    An F1 that is null counts as 0.  The seed and the label fix the draws.
+    """
+    def draw(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in tables:
+            ends = []
+            for row in table.itertuples():
+                random = np.random.default_rng([seed, zlib.crc32(row.label.encode())])
+                n = row.tp + row.fn + row.fp + row.tn
+                hits, misses, _ = random.multinomial(n, np.array([row.tp, row.fn + row.fp, row.tn]) / n, resamples).T
+                f1 = 2 * hits / np.maximum(2 * hits + misses, 1)
+                ends.append(np.quantile(f1, [0.025, 0.975], method="inverted_cdf"))
+            low, high = np.array(ends).reshape(-1, 2).T
+            yield table[["label", "f1"]].assign(f1_low=low, f1_high=high)
+
+    return metrics.select("label", "tp", "fn", "fp", "tn", "f1").mapInPandas(
+        draw, "label string, f1 double, f1_low double, f1_high double")
+
+
 def confusion_matrix(pairs: DataFrame) -> DataFrame:
     """``actual, predicted, n`` for every combination with at least one pair."""
     return pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))

@@ -116,8 +116,7 @@ def class_stats(model: Model) -> DataFrame:
     g = list(model.group)
     totals = model.term_counts.groupBy(*g, "label").agg(F.sum("n").alias("n_tokens"))
     classes = (model.class_counts.join(totals, [*g, "label"], "left")
-               .select(*g, "label", F.col("n_docs").cast("long").alias("n_docs"),
-                       F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")))
+               .select(*g, "label", "n_docs", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")))
     if g:
         sizes = model.term_counts.groupBy(*g).agg(F.count_distinct("term").alias("vocab_size"))
         classes = (classes.join(sizes, g, "left")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallybayes.functions.text import term_rows
-from tallybayes.operators.model import Model, class_list, vocabulary
+from tallybayes.operators.model import Model, class_constant_map, class_list, vocabulary
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -160,6 +160,44 @@ def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float =
     return per_doc.select(*keys, F.array_min(ranked)["label"].alias("predicted"))
 
 
+def two_best(docs: DataFrame, model: Model, key: str | list[str]) -> DataFrame:
+    """``keys..., group..., predicted, runner_up, margin``: the best two classes and how far their scores are apart.
+
+    Both are picked inside each document row.  The last two are null for a
+    model of one class.
+    """
+    keys = [*_keys(key), *model.group]
+    ranked = F.array_sort(F.transform("classes", lambda c: _rank(_alpha_score(c, 0, 1.0), c["label"])))
+    scored = _per_document(docs, model, keys, [1.0]).select(*keys, F.slice(ranked, 1, 2).alias("best"))
+    first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
+    return scored.select(*keys, first["label"].alias("predicted"), second["label"].alias("runner_up"),
+                         (second["neg"] - first["neg"]).alias("margin"))
+
+
+def term_contributions(docs: DataFrame, model: Model, key: str, k: int) -> DataFrame:
+    """The ``k`` terms of each document that spoke most for its class and against the runner-up.
+
+    ``key, rank, term, tf, contribution, predicted, runner_up``, where a
+    contribution is the term's part of the difference of the two scores.
+    Unseen terms take part.  Documents without tokens give no rows, and neither
+    does a model of one class.
+    """
+    best = two_best(docs, model, key).where(F.col("runner_up").isNotNull()).drop("margin")
+    counts = model.term_counts.groupBy("term").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"))
+    unseen = class_constant_map(model, "log_unseen")
+
+    def weight(label: str) -> Column:
+        n = F.coalesce(F.element_at("counts", F.col(label)), F.lit(0))
+        return F.log1p(n) + F.element_at(unseen, F.col(label))
+
+    terms = (term_frequencies(docs, key).join(best, key).join(counts, "term", "left")
+             .withColumn("contribution", F.col("tf") * (weight("predicted") - weight("runner_up"))))
+    order = Window.partitionBy(key).orderBy(F.round("contribution", 9).desc(), "term")
+    return (terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(key, "rank", "term", "tf", "contribution", "predicted", "runner_up"))
+
+
 def classify_against(docs: DataFrame, model: Model, key: str, own: str) -> DataFrame:
     """``key, own, group..., predicted, margin``: the best class against the class named in the column ``own``.
 

@@ -5,6 +5,8 @@ They never feed the model: ``V`` in scoring is always an exact distinct count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.005
 # Accuracy of the quantile sketch: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Error of the frequent-items sketch times the size of its table, and the share of the table that is filled.
+SKETCH_ERROR = 3.5
+SKETCH_LOAD = 0.75
 
 
 def approx_distinct_terms(terms: DataFrame) -> DataFrame:
@@ -27,19 +32,23 @@ def approx_distinct_terms_per_class(terms: DataFrame) -> DataFrame:
         F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("distinct_terms_estimate"))
 
 
-def heavy_terms(term_counts: DataFrame, phi: float, eps: float) -> DataFrame:
-    """Terms holding at least ``phi`` of all occurrences: ``term, share_estimate``.
+def heavy_terms(terms: DataFrame, phi: float, eps: float) -> DataFrame:
+    """Terms holding at least ``phi`` of all rows of ``term``: ``term, share_estimate``.
 
-    ``term_counts`` has ``term, n`` (any number of rows per term).  Counts
-    are combined map-side (the per-task state is one counter per term seen),
-    then each term's share is taken against the total, a one-row aggregate.
-    Shares are exact, so every term at or above ``phi`` is kept, none below
-    ``phi - eps`` is, and each estimate is within ``eps``.
+    One pass with a sketch of frequent items per task, and the sketches merge.
+    A sketch has a fixed number of counters, however many terms there are; its
+    counts exceed the true ones by at most ``SKETCH_ERROR / counters`` of all
+    rows.  So every term at or above ``phi`` is kept, none below ``phi - eps``
+    is, and each estimate is within ``eps``.
     """
-    per_term = term_counts.groupBy("term").agg(F.sum("n").alias("n"))
-    total = term_counts.select(F.sum("n")).scalar()
-    share = F.col("n") / total
-    return per_term.where(share >= F.lit(phi)).select("term", share.alias("share_estimate"))
+    if not 2 * eps <= phi <= 1:
+        raise ValueError(f"eps = {eps} must be at most half of phi = {phi}")
+    counters = math.ceil(SKETCH_ERROR * SKETCH_LOAD / eps)
+    found = terms.agg(F.expr(f"approx_top_k(term, {math.ceil(1 / (phi - eps))}, {counters})").alias("top"),
+                      F.count("term").alias("total"))
+    share = F.col("count") / F.col("total")
+    return (found.select("total", F.inline("top")).where(share >= phi)
+            .select(F.col("item").alias("term"), share.alias("share_estimate")))
 
 
 def approx_quantiles(values: DataFrame, column: str, qs: list[float]) -> DataFrame:

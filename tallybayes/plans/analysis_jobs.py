@@ -54,8 +54,7 @@ def approx_class_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_heavy_terms(spark: SparkSession, tables_dir: str, phi: float = 0.001,
                        eps: float = 0.0002) -> DataFrame:
     """Terms making up at least ``phi`` of all training term occurrences."""
-    counts = model_op.class_term_counts(training_documents(spark, tables_dir))
-    return sketches.heavy_terms(counts, phi, eps)
+    return sketches.heavy_terms(_training_terms(spark, tables_dir), phi, eps)
 
 
 def approx_margin_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,9 +247,9 @@ def retrain_on_new_files(spark: SparkSession, tables_dir: str,
                          out: str | None = None) -> DataFrame:
     """Counts trained up to ``cutoff``, then updated with the files that landed after it.
 
-    The first run saves the term and class counts and the set of counted
-    paths; the update adds only paths not yet counted.  The result equals
-    training from scratch on all files.
+    The first run saves the term and class counts, the set of counted paths
+    and the cutoff; the update adds only paths not yet counted.  The result
+    equals training from scratch on all files.
     """
     out = out or fresh_dir(spark, "retrain")
     docs = documents(spark, tables_dir, ("train",), ("landed_at",))
@@ -258,6 +257,7 @@ def retrain_on_new_files(spark: SparkSession, tables_dir: str,
     first = docs.where(F.col("landed_at") <= cut)
     save_model(model_op.fit_tokens(first), f"{out}/v1")
     save_table(first.select("path"), f"{out}/v1/counted_paths")
+    save_table(spark.range(1).select(cut.alias("landed_at")), f"{out}/v1/cutoff")
     return update_counts(spark, listing(spark, tables_dir), f"{out}/v1", f"{out}/v2").term_counts
 
 
@@ -266,7 +266,8 @@ def update_counts(spark: SparkSession, listed: DataFrame, saved: str, target: st
 
     ``listed`` is a listing table.  Only its paths tell which files are new,
     so one that is listed late counts whatever its time of landing.  Texts of
-    files counted before are neither shuffled nor tokenised.
+    files counted before are neither shuffled nor tokenised.  The table
+    ``cutoff`` records the latest landing among all files counted so far.
     """
     counted = spark.read.parquet(f"{saved}/counted_paths")
     paths = corpus_src.list_corpus(listed, NEWSWIRE_ROOT, ("train",)).select("path")
@@ -277,6 +278,9 @@ def update_counts(spark: SparkSession, listed: DataFrame, saved: str, target: st
     fitted = model_op.fit_tokens(spark.read.parquet(f"{target}/new_docs"))
     save_model(model_op.merge_models(load_model(spark, saved), fitted), target)
     save_table(counted.unionByName(new), f"{target}/counted_paths")
+    landed = listed.join(new, "path", "left_semi").select("landed_at")
+    save_table(landed.unionByName(spark.read.parquet(f"{saved}/cutoff")).agg(F.max("landed_at").alias("landed_at")),
+               f"{target}/cutoff")
     return load_model(spark, target)
 
 

@@ -242,6 +242,6 @@ def read_text_model(spark: SparkSession, class_counts_path: str, term_counts_pat
                  parse_term_counts(file_lines(spark, term_counts_path)))
 
 
-def save_table(df: DataFrame, path: str) -> None:
-    """Save a table as Parquet, refusing an existing output."""
-    df.write.mode("errorifexists").parquet(path)
+def save_table(df: DataFrame, path: str, *partitions: str) -> None:
+    """Save a table as Parquet, refusing an existing output; ``partitions`` get a folder per value."""
+    df.write.mode("errorifexists").partitionBy(*partitions).parquet(path)

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from fixtures import TRAIN, docs
+from pyspark.sql import functions as F
+
 from tallybayes.functions.text import with_line_tokens
 from tallybayes.operators import sampling, scoring
 from tallybayes.operators.model import Model, fit, tokenized
@@ -142,3 +144,6 @@ def test_update_counts_files_listed_late(spark, scratch):
     model = analysis_jobs.update_counts(spark, spark.createDataFrame(early + late, schema),
                                         f"{scratch}/out/v2", f"{scratch}/out/v3")
     assert {r.term: r.n for r in model.term_counts.collect()} == dict.fromkeys(["one", "two", "three", "four", "five"], 1)
+    cutoffs = [spark.read.parquet(f"{scratch}/out/v{n}/cutoff").select(F.unix_date(F.to_date("landed_at"))).first()[0]
+               for n in (1, 2, 3)]
+    assert [n - cutoffs[0] for n in cutoffs] == [0, 6, 17]
