@@ -14,6 +14,9 @@ from tallybayes.functions.text import term_rows
 from tallybayes.operators import scoring
 from tallybayes.operators.model import Model, fit_tokens
 
+# Shares below this can't change a count: even those of 10^12 documents vanish when 1 is added.
+LEAST_SHARE = 1e-30
+
 
 def labelled_model(docs: DataFrame) -> Model:
     """The model of the labelled documents (``label, tokens``) over the vocabulary of all of them.
@@ -29,9 +32,10 @@ def labelled_model(docs: DataFrame) -> Model:
 
 
 def class_shares(docs: DataFrame, model: Model, key: str) -> DataFrame:
-    """``key, label, share``: each document's class probabilities; classes with probability 0 are left out."""
+    """``key, label, share``: each document's class probabilities that can change a count."""
     scores = scoring.score_documents(docs, model, key)
-    return scoring.class_posteriors(scores, key).where("posterior > 0").withColumnRenamed("posterior", "share")
+    shares = scoring.class_posteriors(scores, key).withColumnRenamed("posterior", "share")
+    return shares.where(F.col("share") >= LEAST_SHARE)
 
 
 def shared_model(labelled: Model, docs: DataFrame, shares: DataFrame, key: str) -> Model:

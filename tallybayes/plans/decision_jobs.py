@@ -24,7 +24,8 @@ def calibrate_confidence(spark: SparkSession, tables_dir: str, out: str | None =
     docs, folds = folded_training(spark, tables_dir, out)
     judged = (scoring.two_best(docs.select("rank", "fold", "tokens"), folds, "rank").join(docs.select("rank", "label"), "rank")
               .select("margin", (F.col("predicted") == F.col("label")).cast("int").alias("hit")))
-    fitted = calibration.calibrate(judged)
+    save_table(judged, f"{out}/judged")
+    fitted = calibration.calibrate(spark.read.parquet(f"{out}/judged"))
     model = train_and_save(spark, tables_dir, f"{out}/model")
     best = scoring.two_best(test_documents(spark, tables_dir), model, "doc_id").drop("runner_up")
     return fitted.with_confidence(best)
