@@ -60,7 +60,7 @@ def _prefix_hashes(numbered: DataFrame) -> DataFrame:
 
 def maximal_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role",
                           text: str = "text") -> DataFrame:
-    """``key, place, role, text``: the turns of every conversation that is no prefix of a longer one.
+    """``key, place, role, text, n_turns``: the turns of every conversation that is no prefix of a longer one.
 
     ``place`` counts a conversation's turns from 0 in the order of turn numbers
     (null first; a number that occurs twice is ordered by a digest of role and
@@ -73,21 +73,25 @@ def maximal_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "t
     inner = hashes.where("not last").select("prefix").distinct()
     kept = (hashes.where("last").groupBy("prefix").agg(F.min("id").alias("id"))
             .join(inner, "prefix", "left_anti").select("id"))
-    return numbered.join(kept, "id", "left_semi").select(F.col("id").alias(key), "place", "role", "text")
+    return numbered.join(kept, "id", "left_semi").select(
+        F.col("id").alias(key), "place", "role", "text", "n_turns")
 
 
 def rendered(conversations: DataFrame, key: str = "conv_id", column: str = "chat") -> DataFrame:
-    """``key, part, n_turns, chat``: conversations in ChatML, each turn between ``<|im_start|>role`` and ``<|im_end|>``.
+    """``key, part, n_parts, n_turns, chat``: conversations in ChatML, each turn between ``<|im_start|>role`` and
+    ``<|im_end|>``.
 
-    A conversation is one row, with ``part`` 0; one of more than 1024 turns
-    goes on in further parts, which joined in order are the whole.  Marks
+    A row holds one of the conversation's ``n_parts`` parts, counted from 0, of
+    up to 1024 turns each; joined in order they are the whole.  ``n_turns``
+    counts all of the conversation's turns.  Marks
     inside a turn's own text are broken up by a space, so that no text can
     pretend to be another turn.
     """
     said = F.concat(F.lit("<|im_start|>"), _unmarked("role"), F.lit("\n"), _unmarked("text"), F.lit("<|im_end|>\n"))
-    return (conversations.select(key, "place", _part(F.col("place")).alias("part"), said.alias("said"))
-            .groupBy(key, "part").agg(F.array_sort(F.collect_list(F.struct("place", "said"))).alias("turns"))
-            .select(key, "part", F.size("turns").alias("n_turns"), F.array_join("turns.said", "").alias(column)))
+    n_parts = F.ceil(F.col("n_turns") / PART_TURNS).alias("n_parts")
+    return (conversations.select(key, "place", _part(F.col("place")).alias("part"), "n_turns", said.alias("said"))
+            .groupBy(key, "part", "n_turns").agg(F.array_sort(F.collect_list(F.struct("place", "said"))).alias("turns"))
+            .select(key, "part", n_parts, "n_turns", F.array_join("turns.said", "").alias(column)))
 
 
 def _unmarked(text: str) -> Column:

@@ -135,8 +135,10 @@ def rule_order(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", sam
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", verdict: str = "failed_rule",
           measures: tuple[str, ...] = (), sample_rows: int = 2000) -> DataFrame:
-    """Adds the name of the first rule that rejects each whole text, or null if none does.
+    """Adds the name of the first of ``rules`` that rejects each whole text, or null if none does.
 
+    They are tried in the measured order until one rejects; the name follows
+    the order given, so it never depends on timings.
     ``measures`` names counts of TextMeasures to add as ``bigint`` columns,
     which are then made for every text.  A null text counts as empty.  Columns
     that already have one of these names are replaced; all others stay.
@@ -151,7 +153,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
             failed, counts = [], [[] for _ in measures]
             for t in batch:
                 measured = TextMeasures(t.as_py())
-                failed.append(next((rule.name for rule in ordered if rule.rejects(measured)), None))
+                rejected = any(rule.rejects(measured) for rule in ordered)
+                failed.append(next(rule.name for rule in rules if rule.rejects(measured)) if rejected else None)
                 for name, column in zip(measures, counts):
                     column.append(getattr(measured, name))
             yield pa.StructArray.from_arrays(

@@ -173,7 +173,7 @@ def _tested(token: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """``start, end, band, p`` of the long strings that pass the battery."""
+    """``start, end, band, p`` of every long string; ``p`` is 1 for those that fail the battery."""
     tested = F.transform(_matches(text, CANDIDATE), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), _tested(m["match"]).alias("test")))
 
@@ -183,9 +183,9 @@ def _candidates(text: Column) -> Column:
             found = F.when(m["end"] - m["start"] < BANDS[i], i).otherwise(found)
         return found
 
-    passed = F.filter(tested, lambda m: m["test"]["random"])
-    return F.transform(passed, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
-                                                  band_of(m).alias("band"), m["test"]["p"].alias("p")))
+    return F.transform(tested, lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), band_of(m).alias("band"),
+        F.when(m["test"]["random"], m["test"]["p"]).otherwise(1.0).alias("p")))
 
 
 def discovery_limits(docs: DataFrame, text: str = "text", rate: float = 0.01) -> list[float]:
@@ -193,6 +193,7 @@ def discovery_limits(docs: DataFrame, text: str = "text", rate: float = 0.01) ->
 
     The Benjamini-Hochberg step on p-values rounded up to tenths of their
     decimal logarithm, so that only a few hundred counts leave the executors.
+    Every long string counts as a test, also one that fails the battery.
     """
     limits = [0.0] * len(BANDS)
     steps = F.least(F.floor(-10 * F.log10(F.greatest("c.p", F.lit(1e-300)))), F.lit(3000))

@@ -82,13 +82,15 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     blocks = distance // 2 + 1
     width = 64 // blocks
     r = (width + 1).bit_length() - 1
-    values = fingerprints.toDF("f").distinct()
+    # A fingerprint becomes dozens of rows, so the small table is spread over a fixed number of tasks first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = fingerprints.toDF("f").distinct().repartition(tasks, "f")
     block = F.explode(F.array([
         F.struct(F.lit(b).alias("block"),
                  F.shiftrightunsigned("f", b * width).bitwiseAND(F.lit((1 << ((1 << r) - 1)) - 1)).alias("value"))
         for b in range(blocks)]))
     home, near = _anchors(F.col("value"), r)
-    dealt = (fingerprints.toDF("f").distinct().select("f", block.alias("x")).select("f", "x.*")
+    dealt = (values.select("f", block.alias("x")).select("f", "x.*")
              .select("f", "block", home.alias("home"), near.alias("near")))
     visits = dealt.select(F.col("f").alias("g"), "block", F.explode("near").alias("anchor"))
     at_home = dealt.select("f", "block", F.col("home").alias("anchor"))

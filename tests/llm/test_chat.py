@@ -28,8 +28,8 @@ def test_long_conversations_go_on_in_parts(spark):
     rows = [(i, t, *said) for i, turns in chats.items() for t, said in enumerate(turns)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = rendered(maximal_conversations(table)).orderBy("conv_id", "part").collect()
-    assert [(r.conv_id, r.part, r.n_turns) for r in found] == [
-        (2, 0, 1024), (2, 1, 1024), (2, 2, 452), (4, 0, 1024), (4, 1, 1024), (4, 2, 53)]
+    assert [(r.conv_id, r.part, r.n_parts, r.n_turns) for r in found] == [
+        (2, 0, 3, 2500), (2, 1, 3, 2500), (2, 2, 3, 2500), (4, 0, 3, 2101), (4, 1, 3, 2101), (4, 2, 3, 2101)]
     whole = "".join(f"<|im_start|>user\n{text}<|im_end|>\n" for _, text in long)
     assert "".join(r.chat for r in found if r.conv_id == 2) == whole
 

@@ -35,8 +35,8 @@ def test_verdicts(spark):
     found = judge(docs, measures=("n_words",)).collect()
     assert len(found) == len(rows)
     for row in found:
-        failing = {r.name for r in RULES if r.rejects(TextMeasures(row.text or ""))}
-        assert row.failed_rule in (failing or {None}) and (row.failed_rule is None) == (row.expected is None)
+        failing = [r.name for r in RULES if r.rejects(TextMeasures(row.text or ""))]
+        assert row.failed_rule == (failing or [None])[0] and (row.failed_rule is None) == (row.expected is None)
         assert row.expected is None or row.expected in failing
         assert row.n_words == len((row.text or "").split())
 

@@ -11,7 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallybayes.llm.secrets import ENCODINGS, redacted, with_secrets
+from tallybayes.llm.secrets import ENCODINGS, discovery_limits, redacted, with_secrets
 
 from .texts import made_texts
 
@@ -82,3 +82,11 @@ def test_redaction(spark):
 
 def test_empty_table(spark):
     assert with_secrets(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_strings_that_fail_the_battery_count_as_tests(spark):
+    keys = [(f"see {_key(i)} here",) for i in range(20)]
+    names = [("aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa",)] * 5000
+    alone, among = (discovery_limits(spark.createDataFrame(rows, "text string"), rate=1e-5)
+                    for rows in (keys, keys + names))
+    assert 0 < sum(among) < sum(alone)
