@@ -82,9 +82,10 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     blocks = distance // 2 + 1
     width = 64 // blocks
     r = (width + 1).bit_length() - 1
-    # A fingerprint becomes dozens of rows, so the small table is spread over a fixed number of tasks first.
+    # A fingerprint becomes dozens of rows, so the small table is spread over a fixed number of tasks first (by another
+    # hash than ``distinct`` uses, or Spark would see no need to), and no side of the join is sent to all tasks.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = fingerprints.toDF("f").distinct().repartition(tasks, "f")
+    values = fingerprints.toDF("f").distinct().repartition(tasks, F.xxhash64("f"))
     block = F.explode(F.array([
         F.struct(F.lit(b).alias("block"),
                  F.shiftrightunsigned("f", b * width).bitwiseAND(F.lit((1 << ((1 << r) - 1)) - 1)).alias("value"))
@@ -94,7 +95,7 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
              .select("f", "block", home.alias("home"), near.alias("near")))
     visits = dealt.select(F.col("f").alias("g"), "block", F.explode("near").alias("anchor"))
     at_home = dealt.select("f", "block", F.col("home").alias("anchor"))
-    return (at_home.join(visits, ["block", "anchor"])
+    return (at_home.join(visits.hint("merge"), ["block", "anchor"])
             .where((F.col("f") != F.col("g")) & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= distance))
             .select(F.least("f", "g").alias("a"), F.greatest("f", "g").alias("b")).distinct())
 
