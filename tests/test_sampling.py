@@ -44,7 +44,7 @@ def test_sketches(spark):
                                   "term string")
     est = sketches.approx_distinct_terms(terms).first().vocab_size_estimate
     assert abs(est - 5001) / 5001 <= 0.02
-    heavy = sketches.heavy_terms(terms.groupBy("term").agg(F.count("*").alias("n")), 0.001, 0.0002)
+    heavy = sketches.heavy_terms(terms, 0.001, 0.0002)
     assert {r.term for r in heavy.collect()} == {"hot"}
     q = sketches.approx_quantiles(spark.range(1, 1001).withColumnRenamed("id", "m"), "m", [0.5]).first()
     assert abs(q.m_estimate - 500) <= 10
