@@ -210,9 +210,19 @@ def term_information(docs: DataFrame, class_counts: DataFrame) -> DataFrame:
     """Mutual information, in nats, of a document's class and whether it holds a term.
 
     ``term, n_docs, information`` from tokenised documents with a ``label``
-    and the number of documents per class.  It is the entropy of holding the
-    term minus the entropy left within the classes, where classes without the
-    term have none, so only (class, term) pairs that occur are summed.
+    and the number of documents per class.
+    """
+    held = (docs.select("label", term_rows(F.array_distinct("tokens"))).where(F.col("term") != "")
+            .groupBy("label", "term").agg(F.count(F.lit(1)).alias("n")))
+    return information(Model(class_counts, held))
+
+
+def information(holders: Model) -> DataFrame:
+    """``group..., term, n_docs, information`` from counts of the documents that hold a term, not of occurrences.
+
+    Information is the entropy of holding the term minus the entropy left
+    within the classes, where classes without the term have none, so only
+    (class, term) pairs that occur are summed.
     """
     def spread(part: Column, whole: Column) -> Column:
         """``whole`` times the entropy of a share ``part / whole``."""
@@ -220,15 +230,17 @@ def term_information(docs: DataFrame, class_counts: DataFrame) -> DataFrame:
         return -(F.when(part > 0, part * F.log(part / whole)).otherwise(0.0)
                  + F.when(rest > 0, rest * F.log(rest / whole)).otherwise(0.0))
 
-    sizes = class_counts.select(F.map_from_entries(F.collect_list(F.struct("label", "n_docs")))).scalar()
-    total = class_counts.select(F.sum("n_docs")).scalar()
-    held = (docs.select("label", term_rows(F.array_distinct("tokens"))).where(F.col("term") != "")
-            .groupBy("label", "term").agg(F.count(F.lit(1)).alias("n")))
-    terms = (held.withColumn("within", spread(F.col("n"), F.element_at(sizes, F.col("label"))))
-             .groupBy("term").agg(F.sum("n").alias("n_docs"), F.sum("within").alias("within")))
-    information = (spread(F.col("n_docs"), F.col("total")) - F.col("within")) / F.col("total")
-    return (terms.withColumn("total", total).withColumn("information", information)
-            .select("term", "n_docs", F.when(F.col("information") < 1e-12, 0.0).otherwise(F.col("information"))
+    g = list(holders.group)
+    total = F.sum("n_docs").over(Window.partitionBy(*g))
+    sizes = holders.class_counts.withColumn("total", total).select(F.map_from_entries(F.collect_list(
+        F.struct(F.struct(*g, "label"), F.struct("n_docs", "total"))))).scalar()
+    terms = (holders.term_counts.withColumn("size", F.element_at(sizes, F.struct(*g, "label")))
+             .withColumn("within", spread(F.col("n"), F.col("size.n_docs")))
+             .groupBy(*g, "term").agg(F.sum("n").alias("n_docs"), F.sum("within").alias("within"),
+                                      F.max("size.total").alias("total")))
+    found = (spread(F.col("n_docs"), F.col("total")) - F.col("within")) / F.col("total")
+    return (terms.withColumn("information", found)
+            .select(*g, "term", "n_docs", F.when(F.col("information") < 1e-12, 0.0).otherwise(F.col("information"))
                     .alias("information")))
 
 

@@ -94,7 +94,7 @@ def _alpha_score(c: Column, i: int, alpha: float) -> Column:
     return c["log_prior"] + tokens
 
 
-def _rank(score: Column, label: Column) -> Column:
+def best_first(score: Column, label: Column) -> Column:
     """A value whose minimum has the highest score, then the smallest label; unknown scores come last."""
     return F.struct((-F.coalesce(score, F.lit(float("-inf")))).alias("neg"), label.alias("label"))
 
@@ -123,7 +123,7 @@ def classify_alphas(docs: DataFrame, model: Model, key: str | list[str],
     keys = [*_keys(key), *model.group]
     per_doc = _per_document(docs, model, keys, alphas)
     def ranked(i: int, a: float):
-        return lambda c: _rank(_alpha_score(c, i, a), c["label"])
+        return lambda c: best_first(_alpha_score(c, i, a), c["label"])
 
     best = [F.struct(F.lit(float(a)).alias("alpha"),
                      F.array_min(F.transform("classes", ranked(i, a)))["label"].alias("predicted"))
@@ -156,7 +156,7 @@ def classify(docs: DataFrame, model: Model, key: str | list[str], alpha: float =
     """
     keys = [*_keys(key), *model.group]
     per_doc = _per_document(docs, model, keys, [alpha])
-    ranked = F.transform("classes", lambda c: _rank(_alpha_score(c, 0, alpha), c["label"]))
+    ranked = F.transform("classes", lambda c: best_first(_alpha_score(c, 0, alpha), c["label"]))
     return per_doc.select(*keys, F.array_min(ranked)["label"].alias("predicted"))
 
 
@@ -167,7 +167,7 @@ def two_best(docs: DataFrame, model: Model, key: str | list[str]) -> DataFrame:
     model of one class.
     """
     keys = [*_keys(key), *model.group]
-    ranked = F.array_sort(F.transform("classes", lambda c: _rank(_alpha_score(c, 0, 1.0), c["label"])))
+    ranked = F.array_sort(F.transform("classes", lambda c: best_first(_alpha_score(c, 0, 1.0), c["label"])))
     scored = _per_document(docs, model, keys, [1.0]).select(*keys, F.slice(ranked, 1, 2).alias("best"))
     first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
     return scored.select(*keys, first["label"].alias("predicted"), second["label"].alias("runner_up"),
@@ -205,7 +205,7 @@ def classify_against(docs: DataFrame, model: Model, key: str, own: str) -> DataF
     model lacks it.
     """
     keys = [key, own, *model.group]
-    ranked = F.transform("classes", lambda c: _rank(_alpha_score(c, 0, 1.0), c["label"]))
+    ranked = F.transform("classes", lambda c: best_first(_alpha_score(c, 0, 1.0), c["label"]))
     scored = _per_document(docs, model, keys, [1.0]).select(*keys, ranked.alias("ranked"))
     best = F.array_min("ranked")
     margin = F.get(F.filter("ranked", lambda r: r["label"] == F.col(own)), 0)["neg"] - best["neg"]
@@ -215,7 +215,7 @@ def classify_against(docs: DataFrame, model: Model, key: str, own: str) -> DataF
 def _ranked(scores: DataFrame, keys: list[str]) -> DataFrame:
     # Ascending order of (-score, label): highest score first, ties to the
     # smallest label in byte order.
-    return scores.select(*keys, _rank(F.col("score"), F.col("label")).alias("r"))
+    return scores.select(*keys, best_first(F.col("score"), F.col("label")).alias("r"))
 
 
 def score_margin(scores: DataFrame, key: str | list[str]) -> DataFrame:

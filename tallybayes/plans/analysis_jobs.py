@@ -104,18 +104,24 @@ def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
     return Model(class_counts, term_counts, (group,))
 
 
-def folded_training(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, Model]:
-    """Training documents with their fold, and for each fold the model of the other folds.
+def folded_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Training documents with their fold, saved in ``path``: ``rank, fold, path, label, tokens``.
 
-    ``rank, fold, path, label, tokens`` and a model grouped by ``fold``, both
-    saved below ``out``.  Folds follow from the paths alone, so only those are
-    sorted.  ``rank`` is a compact unique key: scoring shuffles carry a long,
-    not the path.
+    Folds follow from the paths alone, so only those are sorted.  ``rank`` is
+    a compact unique key: scoring shuffles carry a long, not the path.
     """
     folds = sampling.assign_folds(_training_listing(spark, tables_dir).select("path"), FOLDS)
     docs = training_documents(spark, tables_dir).select("path", "label", "tokens")
-    save_table(docs.join(folds, "path"), f"{out}/docs")
-    docs = spark.read.parquet(f"{out}/docs")
+    save_table(docs.join(folds, "path"), path)
+    return spark.read.parquet(path)
+
+
+def folded_training(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, Model]:
+    """Training documents with their fold, and for each fold the model of the other folds.
+
+    Both are saved below ``out``; the model is grouped by ``fold``.
+    """
+    docs = folded_documents(spark, tables_dir, f"{out}/docs")
     save_model(leave_one_out_models(docs, "fold", list(range(FOLDS))), f"{out}/models")
     return docs, load_model(spark, f"{out}/models", ("fold",))
 

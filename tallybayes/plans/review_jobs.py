@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallybayes.functions.ratios import ratio
 from tallybayes.functions.text import word_tokens
-from tallybayes.operators import evaluation, scoring
+from tallybayes.operators import evaluation, pruning, scoring
 from tallybayes.operators import model as model_op
-from tallybayes.plans.analysis_jobs import folded_training
+from tallybayes.plans.analysis_jobs import FOLDS, folded_documents, folded_training, leave_one_out_models
 from tallybayes.plans.classify_jobs import predict, saved_text_model
 from tallybayes.plans.common import (NEWSWIRE_ROOT, documents, listing, load_model, save_model, table,
                                      test_documents, train_and_save, training_documents)
@@ -120,3 +121,41 @@ def term_information(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = model_op.class_doc_counts(
         corpus_src.list_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("train",)))
     return model_op.term_information(training_documents(spark, tables_dir), classes)
+
+
+def prune_model_terms(spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (1, 5, 10, 25, 50, 100),
+                      out: str | None = None) -> DataFrame:
+    """How accurate the model stays with fewer terms: ``percent, n_terms, n_correct, accuracy, chosen``.
+
+    Each size is judged by cross-validation, where the terms are chosen anew
+    without the fold's own documents.  The model of all training documents
+    with the best size, the smallest of equals, is saved in ``out/model``.
+    """
+    out, sizes = out or fresh_dir(spark, "pruned_model"), sorted(set(percents))
+    docs = folded_documents(spark, tables_dir, f"{out}/docs")
+    # No document is in the last group, so its model is that of all documents.
+    groups = list(range(FOLDS + 1))
+    save_model(leave_one_out_models(docs, "fold", groups), f"{out}/full")
+    full = load_model(spark, f"{out}/full", ("fold",))
+    holders = leave_one_out_models(docs.withColumn("tokens", F.array_distinct("tokens")), "fold", groups)
+    layouts.save_table(pruning.ranked_terms(full, holders, sizes), f"{out}/terms")
+    terms = spark.read.parquet(f"{out}/terms")
+    models = pruning.pruned_models(terms, full, sizes)
+
+    folders = docs.select("rank", "fold", "tokens", F.col("label").alias("folder"))
+    correct = (pruning.classify_by_size(folders, terms, models, ["rank", "folder"], sizes)
+               .groupBy("percent").agg(F.count_if(F.col("predicted") == F.col("folder")).alias("n_correct")))
+    vocab_size = terms.where(F.col("fold") == FOLDS).select(F.count(F.lit(1))).scalar()
+    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    # One row per size: a small window picks the best.
+    best = Window.orderBy(F.desc("n_correct"), "percent")
+    report = (spark.createDataFrame([(p,) for p in sizes], "percent int").join(correct, "percent", "left")
+              .withColumn("n_correct", F.coalesce("n_correct", F.lit(0)).cast("long"))
+              .select("percent", F.ceil(F.col("percent") * vocab_size / F.lit(100)).alias("n_terms"), "n_correct",
+                      ratio(F.col("n_correct"), n_docs).alias("accuracy"), (F.row_number().over(best) == 1).alias("chosen")))
+    layouts.save_table(report, f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    chosen = (F.col("fold") == FOLDS) & (F.col("percent") == report.where("chosen").first().percent)
+    save_model(model_op.Model(models.class_counts.where(chosen).select("label", "n_docs"),
+                              models.term_counts.where(chosen).select("label", "term", "n")), f"{out}/model")
+    return report
