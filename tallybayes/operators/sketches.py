@@ -9,10 +9,13 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: a 2%
 # tolerance is four standard deviations.
 DISTINCT_RSD = 0.005
+# Binary logarithm of the size of distinct-count sketches that are saved: a relative standard deviation of 0.4%.
+SAVED_SKETCH_SIZE = 16
 # Accuracy of the quantile sketch: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Error of the frequent-items sketch times the size of its table, and the share of the table that is filled.
@@ -32,6 +35,27 @@ def approx_distinct_terms_per_class(terms: DataFrame) -> DataFrame:
         F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("distinct_terms_estimate"))
 
 
+def term_sketches(terms: DataFrame, batch: str) -> DataFrame:
+    """``batch, n_tokens, sketch``: a distinct-count sketch of each batch's terms, to be saved and merged later."""
+    return terms.groupBy(batch).agg(F.count("term").alias("n_tokens"),
+                                    F.hll_sketch_agg("term", SAVED_SKETCH_SIZE).alias("sketch"))
+
+
+def merged_sketches(sketched: DataFrame, batch: str) -> DataFrame:
+    """One row per batch from several rows of ``term_sketches``."""
+    return sketched.groupBy(batch).agg(F.sum("n_tokens").alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
+
+
+def growth(sketched: DataFrame, batch: str) -> DataFrame:
+    """``batch, n_tokens, batch_terms_estimate, total_terms_estimate``: distinct terms in each batch, and up to it.
+
+    Only sketches are read, one row per batch.
+    """
+    so_far = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    return sketched.select(batch, "n_tokens", F.hll_sketch_estimate("sketch").alias("batch_terms_estimate"),
+                           F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("total_terms_estimate"))
+
+
 def heavy_terms(terms: DataFrame, phi: float, eps: float) -> DataFrame:
     """Terms holding at least ``phi`` of all rows of ``term``: ``term, share_estimate``.
 

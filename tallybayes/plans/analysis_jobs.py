@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallybayes.functions.dates import utc_day
 from tallybayes.functions.ratios import ratio
 from tallybayes.functions.text import term_rows, word_tokens
 from tallybayes.operators import evaluation, scoring, sketches
@@ -290,6 +291,28 @@ def update_counts(spark: SparkSession, listed: DataFrame, saved: str, target: st
     return load_model(spark, target)
 
 
+def vocabulary_growth(spark: SparkSession, tables_dir: str, out: str | None = None, earlier: str | None = None) -> DataFrame:
+    """How the number of distinct training terms grows by month of landing (UTC), estimated.
+
+    ``month, n_tokens, batch_terms_estimate, total_terms_estimate``.  A sketch
+    per month and the paths counted are saved in ``out``.  Given that folder
+    as ``earlier``, the next run reads the texts of new files only.
+    """
+    out, listed = out or fresh_dir(spark, "vocabulary_growth"), listing(spark, tables_dir)
+    if earlier:
+        listed = listed.join(spark.read.parquet(f"{earlier}/paths"), "path", "left_anti")
+    docs = model_op.tokenized(corpus_src.read_corpus(listed, NEWSWIRE_ROOT, ("train",), ("landed_at",)))
+    terms = (docs.select(F.trunc(utc_day("landed_at"), "month").alias("month"), term_rows("tokens"))
+             .where(F.col("term") != ""))
+    sketched, paths = sketches.term_sketches(terms, "month"), corpus_src.list_corpus(listed, NEWSWIRE_ROOT, ("train",)).select("path")
+    if earlier:
+        sketched = sketches.merged_sketches(sketched.union(spark.read.parquet(f"{earlier}/sketches")), "month")
+        paths = paths.union(spark.read.parquet(f"{earlier}/paths"))
+    save_table(sketched, f"{out}/sketches")
+    save_table(paths, f"{out}/paths")
+    return sketches.growth(spark.read.parquet(f"{out}/sketches"), "month")
+
+
 # ------------------------------------------------------------ messages
 
 def predict_message_class(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallybayes.functions.dates import utc_day
 from tallybayes.functions.ratios import ratio
 from tallybayes.functions.text import word_tokens
-from tallybayes.operators import evaluation, pruning, scoring
+from tallybayes.operators import drift, evaluation, pruning, scoring
 from tallybayes.operators import model as model_op
 from tallybayes.plans.analysis_jobs import FOLDS, folded_documents, folded_training, leave_one_out_models
 from tallybayes.plans.classify_jobs import predict, saved_text_model
@@ -89,9 +90,8 @@ def monitor_model_on_messages(spark: SparkSession, tables_dir: str, out: str | N
     """
     out = out or fresh_dir(spark, "model_monitor")
     model = train_and_save(spark, tables_dir, f"{out}/model")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int"))
     layouts.save_table(messages_src.latest_revisions(table(spark, tables_dir, "doc_messages")).select(
-        "doc_ref", "label", F.trunc(day, "month").alias("month"), word_tokens("body").alias("tokens")), f"{out}/messages")
+        "doc_ref", "label", F.trunc(utc_day("event_time"), "month").alias("month"), word_tokens("body").alias("tokens")), f"{out}/messages")
     messages = spark.read.parquet(f"{out}/messages")
     labelled = messages.where(F.col("label").isNotNull())
     correct = (scoring.classify(labelled.select("doc_ref", "tokens"), model, "doc_ref")
@@ -110,6 +110,22 @@ def monitor_model_on_messages(spark: SparkSession, tables_dir: str, out: str | N
         "n_tokens", "n_unseen", ratio(F.col("n_unseen"), F.col("n_tokens")).alias("unseen_rate"))
 
 
+def detect_topic_change(spark: SparkSession, tables_dir: str, reference_days: int = 60, out: str | None = None) -> DataFrame:
+    """Per day (UTC), whether messages have come to use more terms that the corpus model never saw.
+
+    ``day, n_messages, n_tokens, n_unseen, unseen_rate, evidence, changed``;
+    the first ``reference_days`` days show what is usual.  A model should be
+    retrained from the first day that is ``changed``.
+    """
+    out = out or fresh_dir(spark, "topic_change")
+    model = train_and_save(spark, tables_dir, f"{out}/model")
+    layouts.save_table(messages_src.latest_revisions(table(spark, tables_dir, "doc_messages")).select(
+        "doc_ref", utc_day("event_time").alias("day"), word_tokens("body").alias("tokens")), f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    # The day travels with the key, so it need not be joined on again.
+    return drift.rising_unseen_terms(scoring.unseen_rate(messages, model, ["doc_ref", "day"]), reference_days)
+
+
 def model_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, distinct terms and bytes per class of the model that the older system saved as text."""
     lines = table(spark, tables_dir, "export_lines").where(F.col("export").isin("class_sum", "term_counts"))
