@@ -9,14 +9,18 @@ close to the boundary that the missing digits matter are computed exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows in a block.
 BLOCK_ROWS = 1 << 14
-QUERY_ROWS = 1 << 9
+#: Queries that one copy of a block answers.
+QUERY_ROWS = 1 << 13
 
 
 class BitSlicedIndex:
@@ -103,7 +107,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     all of them.  Vectors without a key, with missing or non-finite components
     or of another length than the query take no part.  Repeated rows are found
     as often as they occur; a key asked twice is asked once, with the smaller
-    vector.  Every block of rows meets every block of queries in a task of its own.
+    vector.  Queries pass by the index of each block of rows one batch after
+    another, so a task holds one block, however many queries there are.
     """
     usable = lambda df: (df.select(F.col(key).alias("id"), quantised(F.col(vector), scale).alias("v"))
                          .where(F.col("id").isNotNull() & (F.size("v") > 0)).withColumn("size", F.size("v")))
@@ -112,27 +117,49 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    cell = ["size", "block", "part"]
-    left = rows.select("id", "v", "size", dealt(blocks).alias("block"), every(groups).alias("part"))
-    right = asked.select("id", "v", "size", dealt(groups).alias("part"), every(blocks).alias("block"))
-
-    def search(block: pa.Table, questions: pa.Table) -> pa.Table:
+    cell = (F.col("block") * groups + F.col("part")).alias("cell")
+    left = (rows.select("*", dealt(blocks).alias("block"), every(groups).alias("part"))
+            .select("id", "v", "size", cell, F.lit(False).alias("asks")))
+    right = (asked.select("*", dealt(groups).alias("part"), every(blocks).alias("block"))
+             .select("id", "v", "size", cell, F.lit(True).alias("asks")))
+    tasks = min(blocks * groups, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    met = left.union(right).repartitionById(tasks, F.col("cell") % tasks).sortWithinPartitions("cell", "size", "asks")
+
+    def answers(ids: np.ndarray, index: BitSlicedIndex, questions: pa.Table) -> pa.RecordBatch:
         found: list[tuple] = []
-        if len(block) and len(questions):
-            ids, index = np.array(block["id"].to_pylist()), BitSlicedIndex(_matrix(block["v"]))
-            for name, query in zip(questions["id"].to_pylist(), _matrix(questions["v"])):
-                near = index.candidates(query, k + int((ids == name).sum()))
-                near = near[ids[near] != name]
-                scores = index.vectors[near] @ query
-                best = np.lexsort((ids[near], -scores))[:k]
-                found += [(name, i, s) for i, s in zip(ids[near[best]].tolist(), scores[best].tolist())]
+        for name, query in zip(questions["id"].to_pylist(), _matrix(questions["v"])):
+            near = index.candidates(query, k + int((ids == name).sum()))
+            near = near[ids[near] != name]
+            scores = index.vectors[near] @ query
+            best = np.lexsort((ids[near], -scores))[:k]
+            found += [(name, i, s) for i, s in zip(ids[near[best]].tolist(), scores[best].tolist())]
+        kind = questions.schema.field("id").type
         columns = zip(*found) if found else ((), (), ())
-        kinds = (block.schema.field("id").type, block.schema.field("id").type, pa.int64())
-        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["query_id", key, "score"])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (kind, kind, pa.int64()))], ["query_id", key, "score"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, index = None, [], None
+        for batch in batches:
+            marks = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("cell", "size", "asks")])
+            starts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
+                    continue
+                *found, asks = marks[:, start].tolist()
+                piece = batch.slice(start, end - start)
+                if found != block:
+                    block, waiting, index = found, [], None
+                if not asks:
+                    waiting.append(piece)
+                    continue
+                if waiting:  # all rows of the block have come
+                    table, waiting = pa.Table.from_batches(waiting), []
+                    index = np.array(table["id"].to_pylist()), BitSlicedIndex(_matrix(table["v"]))
+                if index:
+                    yield answers(*index, pa.Table.from_batches([piece]))
 
     kind = vectors.schema[key].dataType
-    made = T.StructType().add("query_id", kind).add(key, kind).add("score", "long")
-    scored = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(search, made)
+    scored = met.mapInArrow(search, T.StructType().add("query_id", kind).add(key, kind).add("score", "long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", key, "score"))

@@ -37,6 +37,18 @@ def test_equals_brute_force(spark, monkeypatch):
     _check(spark, rows, 5)
 
 
+def test_blocks_that_come_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 60)
+    rng = random.Random(3)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "17")
+    try:
+        _check(spark, [(i, [rng.gauss(0, 0.2) for _ in range(4)]) for i in range(300)], 3)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_fewer_rows_than_asked(spark):
     _check(spark, [(0, [0.1, 0.2]), (7, [-0.1, 0.5]), (8, [0.3, -0.9])], 5)
     _check(spark, [(0, [0.1, 0.2])], 5)
