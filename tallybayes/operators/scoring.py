@@ -66,14 +66,14 @@ def candidate_classes(docs: DataFrame, model: Model, key: str | list[str],
             .select(*keys, "doc_len", "c.label", "c.log_prior", "c.log_unseen"))
 
 
-def _per_document(docs: DataFrame, model: Model, keys: list[str],
-                         alphas: list[float]) -> DataFrame:
+def _per_document(docs: DataFrame, model: Model, keys: list[str], alphas: list[float],
+                  terms: DataFrame | None = None) -> DataFrame:
     """``keys..., doc_len, m, classes`` where ``m`` maps a class to its matched sums, one per alpha.
 
     One join and one aggregation serve every smoothing strength: the matched
     part of the score is summed once per strength in the same aggregate.
     """
-    tf = term_frequencies(docs, keys)
+    tf = term_frequencies(docs, keys) if terms is None else terms
     counts = model.term_counts.select(*model.group, "label", "term", "n")
     sums = [F.sum(F.col("tf") * F.log((F.col("n") + F.lit(a)) / F.lit(a))).alias(f"m{i}")
             for i, a in enumerate(alphas)]
@@ -131,17 +131,18 @@ def classify_alphas(docs: DataFrame, model: Model, key: str | list[str],
     return per_doc.select(*keys, F.inline(F.array(*best)))
 
 
-def score_documents(docs: DataFrame, model: Model, key: str | list[str],
-                    alpha: float = 1.0) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model, key: str | list[str], alpha: float = 1.0,
+                    terms: DataFrame | None = None) -> DataFrame:
     """Log joint probability of every document under every class: ``keys..., label, score``.
 
     ``docs`` has the key columns (and the model's group columns) and
     ``tokens``, one row per document.  The class list is exploded only after
     the per-document join, so the documents-by-classes rows are born
-    partitioned by document.
+    partitioned by document.  Whoever scores the same documents again and
+    again can pass their saved ``term_frequencies`` as ``terms``.
     """
     keys = [*_keys(key), *model.group]
-    per_doc = _per_document(docs, model, keys, [alpha])
+    per_doc = _per_document(docs, model, keys, [alpha], terms)
     return (per_doc.select(*keys, "doc_len", "m", F.explode("classes").alias("c"))
             .select(*keys, F.col("c.label").alias("label"),
                     _alpha_score(F.col("c"), 0, alpha).alias("score")))
