@@ -1,6 +1,7 @@
 """Training and scoring on hand-made corpora with exactly known results."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +201,25 @@ def test_every_document_meets_every_class(spark, model):
     classes = {"AUSTR": (3 / 6, 1 / 17), "BRAZ": (1 / 6, 1 / 9), "CANA": (2 / 6, 1 / 12)}
     assert found == {(doc, label): (length, pytest.approx(math.log(prior)), pytest.approx(math.log(unseen)))
                      for doc, length in ((1, 3), (2, 0)) for label, (prior, unseen) in classes.items()}
+
+
+def test_sums_per_document_and_class_cross_no_shuffle(model, test_docs):
+    plan = scoring.classify(test_docs, model, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(doc_id[^)]*label", plan)
+
+
+@pytest.mark.parametrize("alphas", [[1.0], [0.5, 1.0, 2.0]])
+def test_more_classes_than_one_row_of_sums_holds(spark, alphas):
+    labels = [f"c{i:02d}" for i in range(2 * scoring.ROW_SUMS + 3)]
+    trained = fit(docs(spark, [(f"{c}/1", c, " ".join(["all"] * (i + 1) + [f"own{i}"]).replace(" ", "\n"))
+                               for i, c in enumerate(labels)]))
+    asked = tokenized(docs(spark, [("d", "?", "all\nown5\nall\nnever"), ("empty", "?", "")]))
+    got = {(r.doc_id, r.alpha, r.label): r.score
+           for r in scoring.score_documents_alphas(asked, trained, "doc_id", alphas).collect()}
+    assert len(got) == 2 * len(alphas) * len(labels)
+    for a in alphas:
+        for i, c in enumerate(labels):
+            size = math.log(i + 2 + a * (len(labels) + 1))
+            brute = 2 * math.log(i + 1 + a) + math.log((i == 5) + a) + math.log(a) - 4 * size
+            assert got["d", a, c] == pytest.approx(brute - math.log(len(labels)), abs=1e-9)
+            assert got["empty", a, c] == pytest.approx(-math.log(len(labels)), abs=1e-9)
