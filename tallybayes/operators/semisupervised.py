@@ -31,18 +31,18 @@ def labelled_model(docs: DataFrame) -> Model:
         others.select(some_label.alias("label"), "term", F.lit(0).cast("long").alias("n")).where("label IS NOT NULL")))
 
 
-def class_shares(docs: DataFrame, terms: DataFrame, model: Model, key: str) -> DataFrame:
-    """``key, label, share``: each document's class probabilities that can change a count.
-
-    ``terms`` are the documents' ``term_frequencies``, here and below; every pass reads them, so they should be saved.
-    """
-    scores = scoring.score_documents(docs, model, key, terms=terms)
+def class_shares(docs: DataFrame, model: Model, key: str) -> DataFrame:
+    """``key, label, share``: each document's class probabilities that can change a count."""
+    scores = scoring.score_documents(docs, model, key)
     shares = scoring.class_posteriors(scores, key).withColumnRenamed("posterior", "share")
     return shares.where(F.col("share") >= LEAST_SHARE)
 
 
 def shared_model(labelled: Model, terms: DataFrame, shares: DataFrame, key: str) -> Model:
-    """The labelled model plus every document's counts, dealt to the classes by their shares."""
+    """The labelled model plus every document's counts, dealt to the classes by their shares.
+
+    ``terms`` are the documents' ``term_frequencies``; every pass reads them, so they should be saved.
+    """
     counts = (terms.where("term != ''").join(shares, key)
               .groupBy("label", "term").agg(F.sum(F.col("tf") * F.col("share")).alias("n")))
     classes = shares.groupBy("label").agg(F.sum("share").alias("n_docs"))

@@ -89,20 +89,19 @@ def holdout_split(spark: SparkSession, tables_dir: str, validation: float = 0.2,
 def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
     """Models trained on all documents except those of each group, in one pass.
 
-    ``docs`` has ``label, tokens`` and ``group``.  Counts are taken once per
-    (group, label, term); each row then adds to the model of every other
-    group.  The result is one grouped model with a row set per group value.
+    ``docs`` has ``label, tokens`` and ``group``.  Each (label, term) is
+    counted once for every group that leaves a document out, side by side in
+    one row, so a term crosses the shuffle once for all models.  The result is
+    one grouped model with a row set per group value.
     """
-    per_doc_group = F.filter(F.array(*[F.lit(g) for g in groups]), lambda g: g != F.col(group))
-    terms = (docs.select(group, "label", term_rows("tokens"))
-             .where(F.col("term") != "")
-             .groupBy(group, "label", "term").agg(F.count(F.lit(1)).alias("n")))
-    term_counts = (terms.select(F.explode(per_doc_group).alias(group), "label", "term", "n")
-                   .groupBy(group, "label", "term").agg(F.sum("n").cast("long").alias("n")))
-    classes = docs.groupBy(group, "label").agg(F.count(F.lit(1)).alias("n_docs"))
-    class_counts = (classes.select(F.explode(per_doc_group).alias(group), "label", "n_docs")
-                    .groupBy(group, "label").agg(F.sum("n_docs").cast("long").alias("n_docs")))
-    return Model(class_counts, term_counts, (group,))
+    def counted(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+        sides = [F.count_if(F.col(group) != F.lit(g)).alias(f"_{i}") for i, g in enumerate(groups)]
+        per_group = F.array(*[F.struct(F.lit(g).alias(group), F.col(f"_{i}").alias(value)) for i, g in enumerate(groups)])
+        return (rows.groupBy(*keys).agg(*sides).select(*keys, F.inline(per_group))
+                .where(F.col(value) > 0).select(group, *keys, value))
+
+    terms = docs.select(group, "label", term_rows("tokens")).where(F.col("term") != "")
+    return Model(counted(docs, ["label"], "n_docs"), counted(terms, ["label", "term"], "n"), (group,))
 
 
 def folded_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:

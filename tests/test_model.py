@@ -223,3 +223,21 @@ def test_more_classes_than_one_row_of_sums_holds(spark, alphas):
             brute = 2 * math.log(i + 1 + a) + math.log((i == 5) + a) + math.log(a) - 4 * size
             assert got["d", a, c] == pytest.approx(brute - math.log(len(labels)), abs=1e-9)
             assert got["empty", a, c] == pytest.approx(-math.log(len(labels)), abs=1e-9)
+
+
+def test_documents_are_scored_whole(model, test_docs):
+    # One shuffled row per token grows far faster on disk than the documents do.
+    plan = scoring.classify(test_docs, model, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline" not in plan.split("FlatMapGroupsInArrow")[1].split("Aggregate")[0]
+
+
+def test_blocks_of_many_documents_and_terms_keep_every_sum(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "LEAST_BLOCK_DOCS", 50)
+    monkeypatch.setattr(scoring, "TOKENS_AT_ONCE", 7)
+    trained = fit(docs(spark, [(f"{c}/1", c, "\n".join(f"t{i}" for i in range(0, 300, step))) for c, step in (("a", 1), ("b", 3))]))
+    asked = spark.createDataFrame([(d, [f"t{i}" for i in range(d)]) for d in range(200)], "doc_id int, tokens array<string>")
+    got = {(r.doc_id, r.label): r.score for r in scoring.score_documents(asked, trained, "doc_id").collect()}
+    assert len(got) == 400
+    for d in range(200):
+        assert got[d, "a"] == pytest.approx(math.log(1 / 2) + d * math.log(2 / 600), abs=1e-9)
+        assert got[d, "b"] == pytest.approx(math.log(1 / 2) + -(-d // 3) * math.log(2) - d * math.log(400), abs=1e-9)
