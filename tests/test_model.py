@@ -241,3 +241,9 @@ def test_blocks_of_many_documents_and_terms_keep_every_sum(spark, monkeypatch):
     for d in range(200):
         assert got[d, "a"] == pytest.approx(math.log(1 / 2) + d * math.log(2 / 600), abs=1e-9)
         assert got[d, "b"] == pytest.approx(math.log(1 / 2) + -(-d // 3) * math.log(2) - d * math.log(400), abs=1e-9)
+
+
+def test_classes_are_chosen_where_documents_are_scored(model, test_docs):
+    # A list of every class's score per document would leave the block only to be gone through again.
+    plan = scoring.classify(test_docs, model, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" not in plan
