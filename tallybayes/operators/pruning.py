@@ -1,17 +1,17 @@
 """Smaller models that keep only the terms which tell most about a document's class.
 
 Terms are ranked once per model.  Every smaller model keeps the first ones of
-that ranking, so a single join of documents and terms scores all sizes.
+that ranking, so documents meet the terms once for all sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybayes.operators.model import Model, class_list, information
+from tallybayes.operators.model import Model, class_stats, information
 from tallybayes.operators.sampling import rank_within
-from tallybayes.operators.scoring import best_first, term_frequencies
+from tallybayes.operators.scoring import classify_sizes
 
 
 def ranked_terms(model: Model, holders: Model, percents: list[int]) -> DataFrame:
@@ -46,29 +46,8 @@ def classify_by_size(docs: DataFrame, terms: DataFrame, models: Model, key: list
     Terms that a size drops are dropped from the documents too; empty tokens
     and those that the full model never saw stay and are scored as unseen.
     """
-    group = [g for g in models.group if g != "percent"]
-    keys = [*key, *group]
-    # An entry without a label sums up the document's dropped tokens.
-    dropped = F.struct(F.lit(None).cast("string").alias("label"), F.lit(0).cast("long").alias("n"))
-    found = (term_frequencies(docs, keys).join(terms, [*group, "term"])
-             .select(*keys, "tf", "percent", F.inline(F.concat(F.array(dropped), "counts"))))
-    stays = lambda p: F.col("percent") <= p
-    part = lambda p: (F.when(F.col("label").isNull(), F.when(stays(p), 0.0).otherwise(F.col("tf")))
-                      .when(stays(p), F.col("tf") * F.log1p("n")).otherwise(0.0))
-    sums = (found.groupBy(*keys, "label").agg(F.array(*(F.sum(part(p)) for p in percents)).alias("sums"))
-            .groupBy(*keys).agg(
-                F.max(F.when(F.col("label").isNull(), F.col("sums"))).alias("dropped"),
-                F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "sums"))))
-                .alias("matched")))
-    sizes = F.posexplode(F.array(*map(F.lit, percents))).alias("i", "percent")
-    per_size = (docs.select(*keys, F.size("tokens").alias("n_tokens")).join(sums, keys, "left")
-                .select("*", sizes)
-                .withColumn("n_kept", F.col("n_tokens") - F.coalesce(F.get("dropped", "i"), F.lit(0.0)))
-                .withColumn("classes", F.element_at(class_list(models), F.struct(*models.group))))
-
-    def ranked(c: Column) -> Column:
-        matched = F.coalesce(F.get(F.element_at("matched", c["label"]), "i"), F.lit(0.0))
-        tokens = F.when(F.col("n_kept") == 0, 0.0).otherwise(F.col("n_kept") * c["log_unseen"] + matched)
-        return best_first(c["log_prior"] + tokens, c["label"])
-
-    return per_size.select(*keys, "percent", F.array_min(F.transform("classes", ranked))["label"].alias("predicted"))
+    group = tuple(g for g in models.group if g != "percent")
+    never = F.lit(max(percents) + 1)
+    counts = terms.select(*group, "term", F.coalesce("percent", never).alias("size"), F.inline("counts"))
+    sizes = Model(class_stats(models).withColumnRenamed("percent", "size"), counts, group)
+    return classify_sizes(docs, sizes, key, percents).withColumnRenamed("size", "percent")

@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallybayes.operators import pruning
+from tallybayes.operators.model import Model
 from tallybayes.plans import analysis_jobs, review_jobs
 from tallybayes.plans.common import load_model
 
@@ -86,3 +88,15 @@ def test_no_documents(spark, scratch):
     spark.createDataFrame([], "path string, text string").write.parquet(f"{scratch}/corpus_files.parquet")
     found = review_jobs.prune_model_terms(spark, scratch, (5, 100)).collect()
     assert sorted(map(tuple, found)) == [(5, 0, 0, None, True), (100, 0, 0, None, False)]
+
+
+def test_documents_meet_the_terms_whole(spark):
+    # One shuffled row per token and class grows far faster on disk than the documents do.
+    docs = spark.createDataFrame([(1, 0, ["wool", "rain"])], "rank long, fold int, tokens array<string>")
+    counts = spark.createDataFrame([(0, "A", "wool", 2)], "fold int, label string, term string, n long")
+    classes = spark.createDataFrame([(0, "A", 1)], "fold int, label string, n_docs long")
+    model = Model(classes, counts, ("fold",))
+    terms = pruning.ranked_terms(model, model, [50, 100])
+    found = pruning.classify_by_size(docs, terms, pruning.pruned_models(terms, model, [50, 100]), ["rank"], [50, 100])
+    assert "arrays_zip(tokens" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 50, "A"), (1, 0, 100, "A")]
