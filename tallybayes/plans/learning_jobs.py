@@ -28,14 +28,11 @@ def learn_from_unlabelled_messages(spark: SparkSession, tables_dir: str, passes:
     save_table(current.select("doc_ref", "label", word_tokens("body").alias("tokens")), f"{out}/messages")
     messages = spark.read.parquet(f"{out}/messages")
     asked = messages.where(F.col("label").isNull()).select("doc_ref", "tokens")
-    save_table(scoring.term_frequencies(asked, "doc_ref"), f"{out}/terms")
-    terms = spark.read.parquet(f"{out}/terms")
     save_model(semisupervised.labelled_model(messages), f"{out}/model-0")
     labelled = model = load_model(spark, f"{out}/model-0")
     for number in range(1, passes + 1):
-        save_table(semisupervised.class_shares(asked, model, "doc_ref"), f"{out}/shares-{number}")
-        shares = spark.read.parquet(f"{out}/shares-{number}")
-        save_model(semisupervised.shared_model(labelled, terms, shares, "doc_ref"), f"{out}/model-{number}")
+        save_table(semisupervised.shared_counts(asked, model, "doc_ref"), f"{out}/shared-{number}")
+        save_model(semisupervised.shared_model(labelled, spark.read.parquet(f"{out}/shared-{number}")), f"{out}/model-{number}")
         model = load_model(spark, f"{out}/model-{number}")
     best = F.min(F.struct((-F.col("share")).alias("below"), "label")).alias("best")
     return (semisupervised.class_shares(asked, model, "doc_ref").groupBy("doc_ref").agg(best)

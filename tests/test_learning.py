@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallybayes.operators import calibration, evaluation, sketches
+from tallybayes.operators import calibration, evaluation, semisupervised, sketches
+from tallybayes.operators.model import fit_tokens
 from tallybayes.plans import learning_jobs
 from tallybayes.plans.common import load_model
 
@@ -149,3 +150,15 @@ def test_heavy_terms_within_the_error(spark):
         true = counts[term] / len(terms)
         assert true >= phi - eps and abs(share - true) <= eps
     assert len(counts) > 10 * sketches.SKETCH_ERROR / eps
+
+
+def test_documents_are_dealt_out_whole(spark):
+    labelled = fit_tokens(spark.createDataFrame(
+        [("A", ["wool", "rain"]), ("B", ["oil", "rain"])], "label string, tokens array<string>"))
+    asked = spark.createDataFrame([(i, ["wool", "rain", "rain", ""]) for i in range(30)], "id int, tokens array<string>")
+    found = semisupervised.shared_counts(asked, labelled, "id").groupBy("label", "term").agg(F.sum("n")).collect()
+    shares = {(label, term): n for label, term, n in found}
+    # "wool" is twice as likely in A, whatever else the classes share.
+    for term, n in ((None, 30), ("wool", 30), ("rain", 60)):
+        assert shares["A", term] == pytest.approx(n * 2 / 3)
+        assert shares["B", term] == pytest.approx(n / 3)
