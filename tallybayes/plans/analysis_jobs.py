@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -160,6 +162,20 @@ def smoothing_selection(spark: SparkSession, tables_dir: str,
             .select("alpha", "n_correct", "accuracy", "chosen"))
 
 
+def in_bands(docs: DataFrame, positioned: DataFrame, cutoffs: list[tuple[float, Column]]) -> DataFrame:
+    """Documents with their ``band``, the smallest share that holds them; those in no share are dropped.
+
+    ``positioned`` has the ``rank`` of every path by landing, and a share ends
+    at the rank beside it in ``cutoffs``.  The last document of each share
+    tells the band of all others, so texts don't meet the sorted paths.
+    """
+    lasts = positioned.where(reduce(or_, (F.col("rank") == c for _, c in cutoffs)))
+    last = lasts.select(F.map_from_entries(F.collect_list(F.struct("rank", F.struct("landed_at", "path"))))).scalar()
+    place = F.struct("landed_at", "path")
+    band = F.array_min(F.array(*[F.when(place <= F.element_at(last, c), F.lit(f)) for f, c in cutoffs]))
+    return docs.withColumn("band", band).where(F.col("band").isNotNull())
+
+
 def learning_curve(spark: SparkSession, tables_dir: str,
                    fractions: list[float] | None = None) -> DataFrame:
     """Test accuracy of models trained on the first landed share of the training data."""
@@ -180,9 +196,9 @@ def learning_curve(spark: SparkSession, tables_dir: str,
                 .groupBy("fraction", *keys).agg(F.sum(value).cast("long").alias(value)))
 
     classes = banded.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n_docs"))
-    terms = (training_documents(spark, tables_dir).select("path", "tokens").join(banded, "path")
-             .select("band", "label", term_rows("tokens")).where(F.col("term") != "")
-             .groupBy("band", "label", "term").agg(F.count(F.lit(1)).alias("n")))
+    texts = documents(spark, tables_dir, ("train",), ("landed_at",))
+    terms = (model_op.partial_term_counts(in_bands(texts, positioned, cutoffs), ["band", "label"])
+             .groupBy("band", "label", "term").agg(F.sum("n").alias("n")))
     save_model(Model(added_up(classes, ["label"], "n_docs"), added_up(terms, ["label", "term"], "n")), f"{out}/models")
     model = load_model(spark, f"{out}/models", ("fraction",))
     tests = test_documents(spark, tables_dir).select(

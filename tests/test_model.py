@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fixtures import METRICS, PREDICTED, SCORES, TEST, TRAIN, docs
 from tallybayes.operators import evaluation, scoring
 from tallybayes.operators.model import (Model, class_table, explode_terms, fit, merge_models,
-                                        term_likelihoods, tokenized, top_terms, vocabulary_size)
+                                        partial_term_counts, term_likelihoods, tokenized, top_terms, vocabulary_size)
 
 
 @pytest.fixture(scope="module")
@@ -247,3 +247,10 @@ def test_classes_are_chosen_where_documents_are_scored(model, test_docs):
     # A list of every class's score per document would leave the block only to be gone through again.
     plan = scoring.classify(test_docs, model, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(" not in plan
+
+
+def test_repeated_terms_are_counted_before_they_become_rows(spark):
+    rows = [("a", ["x", "x", "", "y"]), ("a", ["x"]), (None, ["x", "x"]), ("b", []), ("b", None)]
+    docs = spark.createDataFrame(rows, "label string, tokens array<string>").coalesce(1)
+    found = [tuple(r) for r in partial_term_counts(docs, ["label"]).collect()]
+    assert sorted(found, key=str) == [("a", "x", 3), ("a", "y", 1), (None, "x", 2)]

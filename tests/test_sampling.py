@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from tallybayes.operators import sampling, sketches
+from tallybayes.operators import evaluation, sampling, sketches
+from tallybayes.plans import analysis_jobs
 
 
 def _docs(spark):
@@ -48,3 +49,17 @@ def test_sketches(spark):
     assert {r.term for r in heavy.collect()} == {"hot"}
     q = sketches.approx_quantiles(spark.range(1, 1001).withColumnRenamed("id", "m"), "m", [0.5]).first()
     assert abs(q.m_estimate - 500) <= 10
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_get_their_band_without_a_join(spark):
+    # Made-up documents, three of which landed at the same time.
+    docs = spark.createDataFrame([("a", 2, "x"), ("b", 1, "y"), ("c", 2, "z"), ("d", 2, "w"), ("e", 3, "v")],
+                                 "path string, landed_at int, text string")
+    ranks = evaluation.with_position(docs.select("path", "landed_at"), ["landed_at", "path"], "rank")
+    banded = analysis_jobs.in_bands(docs, ranks, [(0.4, F.lit(2)), (0.8, F.lit(4))])
+    assert {r.path: r.band for r in banded.collect()} == {"b": 0.4, "a": 0.4, "c": 0.8, "d": 0.8}
+    assert "Join" not in _plan(banded)
