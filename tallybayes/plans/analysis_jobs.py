@@ -97,13 +97,22 @@ def leave_one_out_models(docs: DataFrame, group: str, groups: list) -> Model:
     one grouped model with a row set per group value.
     """
     def counted(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-        sides = [F.count_if(F.col(group) != F.lit(g)).alias(f"_{i}") for i, g in enumerate(groups)]
+        sides = [F.coalesce(F.sum(F.when(F.col(group) != F.lit(g), F.col("n"))), F.lit(0)).alias(f"_{i}") for i, g in enumerate(groups)]
         per_group = F.array(*[F.struct(F.lit(g).alias(group), F.col(f"_{i}").alias(value)) for i, g in enumerate(groups)])
         return (rows.groupBy(*keys).agg(*sides).select(*keys, F.inline(per_group))
                 .where(F.col(value) > 0).select(group, *keys, value))
 
-    terms = docs.select(group, "label", term_rows("tokens")).where(F.col("term") != "")
-    return Model(counted(docs, ["label"], "n_docs"), counted(terms, ["label", "term"], "n"), (group,))
+    terms = model_op.partial_term_counts(docs, [group, "label"])
+    return Model(counted(docs.withColumn("n", F.lit(1)), ["label"], "n_docs"), counted(terms, ["label", "term"], "n"), (group,))
+
+
+def with_folds(docs: DataFrame, folds: DataFrame) -> DataFrame:
+    """Whole texts with the fold of their path.
+
+    The join holds only the folds in memory and sorts nothing.  Splitting
+    texts into terms makes them larger, so that is left for later.
+    """
+    return docs.join(folds.hint("shuffle_hash"), "path")
 
 
 def folded_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -113,8 +122,8 @@ def folded_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFra
     a compact unique key: scoring shuffles carry a long, not the path.
     """
     folds = sampling.assign_folds(_training_listing(spark, tables_dir).select("path"), FOLDS)
-    docs = training_documents(spark, tables_dir).select("path", "label", "tokens")
-    save_table(docs.join(folds, "path"), path)
+    docs = corpus_src.read_corpus(listing(spark, tables_dir), NEWSWIRE_ROOT, ("train",)).select("path", "label", "text")
+    save_table(model_op.tokenized(with_folds(docs, folds)).drop("text"), path)
     return spark.read.parquet(path)
 
 

@@ -63,3 +63,12 @@ def test_texts_get_their_band_without_a_join(spark):
     banded = analysis_jobs.in_bands(docs, ranks, [(0.4, F.lit(2)), (0.8, F.lit(4))])
     assert {r.path: r.band for r in banded.collect()} == {"b": 0.4, "a": 0.4, "c": 0.8, "d": 0.8}
     assert "Join" not in _plan(banded)
+
+
+def test_texts_get_their_fold_without_being_sorted(spark):
+    # Made-up documents.
+    docs = spark.createDataFrame([(f"p{i}", "text") for i in range(12)], "path string, text string")
+    folded = analysis_jobs.with_folds(docs, sampling.assign_folds(docs.select("path"), 5))
+    assert sorted((r.path, r.fold) for r in folded.collect()) == [
+        (path, i % 5) for i, path in enumerate(sorted(f"p{i}" for i in range(12)))]
+    assert "ShuffledHashJoin" in _plan(folded)
