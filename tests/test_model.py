@@ -3,6 +3,7 @@
 import math
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,3 +255,11 @@ def test_repeated_terms_are_counted_before_they_become_rows(spark):
     docs = spark.createDataFrame(rows, "label string, tokens array<string>").coalesce(1)
     found = [tuple(r) for r in partial_term_counts(docs, ["label"]).collect()]
     assert sorted(found, key=str) == [("a", "x", 3), ("a", "y", 1), (None, "x", 2)]
+
+
+def test_counts_travel_in_few_bytes():
+    n = 100_000
+    counts = pa.RecordBatch.from_pydict({
+        "term": [f"term{i // 20}" for i in range(n)], "label": [f"class{i % 20}" for i in range(n)],
+        "n": [1.0 + i % 3 for i in range(n)], "size": pa.array([0] * n, pa.int32())})
+    assert sum(packet.nbytes for packet in scoring._packed([])(iter([counts]))) < 4 * n
